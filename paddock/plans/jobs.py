@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import store
-from paddock.plans import marts, pipeline, reports
+from paddock.plans import careers, laps, marts, pipeline, quality, reports, sketches
 from paddock.plans.entities import BY_NAME, RESULTS
 from paddock.plans.ingest import (RawLayout, load_entity, now_utc, processed_rows,
                                   read_entity)
 from paddock.session import new_run_folder
+from paddock.sources import schemas
 
 
 def parquet_layout(raw_root: str) -> RawLayout:
@@ -144,3 +145,98 @@ def refresh_after_late_results(spark: SparkSession, raw_root: str) -> DataFrame:
     load_entity(spark, RESULTS, late, f"{root}/processed", now_utc(), f"{root}/quarantine")
     pipeline.transform_all(spark, f"{root}/processed", f"{root}/presentation")
     return store.read_table(spark, f"{root}/presentation/driver_standing")
+
+
+# Analytics over the raw tables.
+
+RAW_SCHEMAS = {
+    "circuits": schemas.CIRCUITS, "constructors": schemas.CONSTRUCTORS,
+    "drivers": schemas.DRIVERS, "races": schemas.RACES, "results": schemas.RESULTS,
+    "results_late": schemas.RESULTS, "lap_times": schemas.LAP_TIMES,
+    "lap_times_late": schemas.LAP_TIMES, "pit_stops": schemas.PIT_STOPS,
+    "qualifying": schemas.QUALIFYING,
+}
+
+
+def raw_table(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{raw_root.rstrip('/')}/{name}.parquet")
+
+
+def raw_tables(spark: SparkSession, raw_root: str, names=None) -> dict[str, DataFrame]:
+    return {n: raw_table(spark, raw_root, n) for n in (names or RAW_SCHEMAS)}
+
+
+def fastest_lap_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.fastest_lap_per_race(raw_table(spark, raw_root, "lap_times"))
+
+def circuit_lap_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.circuit_lap_records(raw_table(spark, raw_root, "lap_times"), raw_table(spark, raw_root, "races"), raw_table(spark, raw_root, "circuits"))
+
+def driver_race_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.driver_race_pace(raw_table(spark, raw_root, "lap_times"))
+
+def overtakes_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.overtakes_per_race(raw_table(spark, raw_root, "lap_times"))
+
+def gap_to_leader(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.gap_to_leader(raw_table(spark, raw_root, "lap_times"))
+
+def race_lap_leaders(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.race_lap_leaders(raw_table(spark, raw_root, "lap_times"))
+
+def stint_lengths(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.stint_lengths(raw_table(spark, raw_root, "pit_stops"))
+
+def pit_stop_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.pit_stop_summary(raw_table(spark, raw_root, "pit_stops"))
+
+def team_pit_stop_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.team_pit_stop_performance(raw_table(spark, raw_root, "pit_stops"), raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"))
+
+def championship_progression(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.championship_progression(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"))
+
+def driver_career_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.driver_career_summary(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"), raw_table(spark, raw_root, "drivers"))
+
+def constructor_reliability(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.constructor_reliability(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"))
+
+def grid_win_rate(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.grid_win_rate(raw_table(spark, raw_root, "results"))
+
+def nationality_wins(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.nationality_wins(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "drivers"))
+
+def teammate_head_to_head(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.teammate_head_to_head(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"))
+
+def pole_to_win_conversion(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.pole_to_win_conversion(raw_table(spark, raw_root, "qualifying"), raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"))
+
+def circuit_winners(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.circuit_winners(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"), raw_table(spark, raw_root, "circuits"))
+
+def race_winners(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.race_winners(raw_table(spark, raw_root, "results"), raw_table(spark, raw_root, "races"), raw_table(spark, raw_root, "drivers"), raw_table(spark, raw_root, "constructors"))
+
+def qualifying_to_finish_gain(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.qualifying_to_finish_gain(raw_table(spark, raw_root, "qualifying"), raw_table(spark, raw_root, "results"))
+
+def approx_lap_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    return sketches.approx_lap_time_quantiles(raw_table(spark, raw_root, "lap_times"), raw_table(spark, raw_root, "races"), raw_table(spark, raw_root, "circuits"))
+
+def approx_distinct_drivers_per_team(spark: SparkSession, raw_root: str) -> DataFrame:
+    return sketches.approx_distinct_drivers_per_team(raw_table(spark, raw_root, "results"))
+
+def raw_feed_quality(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.raw_feed_quality(raw_tables(spark, raw_root))
+
+
+def orphan_references(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.orphan_references(raw_tables(spark, raw_root))
+
+
+def late_delivery_diff(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.late_delivery_diff(
+        raw_tables(spark, raw_root, ["results", "results_late", "lap_times", "lap_times_late"]))
