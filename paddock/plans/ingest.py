@@ -147,15 +147,15 @@ def load_latest_deliveries(spark: SparkSession, entity: Entity, raw_df: DataFram
 
 def ingest_entity(spark: SparkSession, name: str, layout: RawLayout, processed_root: str,
                   quarantine_root: str | None = None, stamp: dt.datetime | None = None,
-                  raw_table: str | None = None) -> LoadOutcome:
+                  raw_table: str | None = None, database: str = PROCESSED_DB) -> LoadOutcome:
     entity = BY_NAME[name]
     df = read_entity(spark, entity, layout, raw_table)
-    return load_entity(spark, entity, df, processed_root, stamp, quarantine_root)
+    return load_entity(spark, entity, df, processed_root, stamp, quarantine_root, database)
 
 
 def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,
                quarantine_root: str | None = None, stamp: dt.datetime | None = None,
-               parallelism: int = 4) -> list[LoadOutcome]:
+               parallelism: int = 4, database: str = PROCESSED_DB) -> list[LoadOutcome]:
     """Load the eight independent entities; any failed load fails the run.
 
     Loads are submitted from a few threads so that small tables share the
@@ -164,7 +164,7 @@ def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,
     stamp = stamp or now_utc()
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         futures = [pool.submit(ingest_entity, spark, e.name, layout, processed_root,
-                               quarantine_root, stamp) for e in ALL]
+                               quarantine_root, stamp, None, database) for e in ALL]
         outcomes = [f.result() for f in futures]
     return outcomes
 
