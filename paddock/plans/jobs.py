@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import store
-from paddock.plans import careers, laps, marts, pipeline, quality, reports, sketches
+from paddock.plans import careers, laps, marts, network, pipeline, quality, reports, sketches
 from paddock.plans.entities import BY_NAME, RESULTS
 from paddock.plans.ingest import (RawLayout, load_entity, now_utc, processed_rows,
                                   read_entity)
@@ -240,3 +240,11 @@ def orphan_references(spark: SparkSession, raw_root: str) -> DataFrame:
 def late_delivery_diff(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.late_delivery_diff(
         raw_tables(spark, raw_root, ["results", "results_late", "lap_times", "lap_times_late"]))
+
+
+def teammate_components(spark: SparkSession, raw_root: str) -> DataFrame:
+    return network.teammate_components(raw_table(spark, raw_root, "results"))
+
+
+def win_graph_pagerank(spark: SparkSession, raw_root: str) -> DataFrame:
+    return network.win_graph_pagerank(raw_table(spark, raw_root, "results"))
