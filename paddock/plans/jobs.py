@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import store
-from paddock.plans import careers, laps, marts, network, pipeline, quality, reports, sketches
+from paddock.plans import (careers, laps, marts, models, network, pipeline, quality, reports,
+                           sketches)
 from paddock.plans.entities import BY_NAME, RESULTS
 from paddock.plans.ingest import (RawLayout, load_entity, now_utc, processed_rows,
                                   read_entity)
@@ -248,3 +249,19 @@ def teammate_components(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def win_graph_pagerank(spark: SparkSession, raw_root: str) -> DataFrame:
     return network.win_graph_pagerank(raw_table(spark, raw_root, "results"))
+
+
+def predict_finish_position(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.predict_finish_position(raw_table(spark, raw_root, "results"),
+                                          raw_table(spark, raw_root, "qualifying"),
+                                          raw_table(spark, raw_root, "races"))
+
+
+def predict_retirement(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.predict_retirement(raw_table(spark, raw_root, "results"),
+                                     raw_table(spark, raw_root, "races"))
+
+
+def cluster_driver_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.cluster_driver_pace(raw_table(spark, raw_root, "lap_times"),
+                                      raw_table(spark, raw_root, "races"))
