@@ -61,7 +61,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, round(v, 6))
+        return (1, v)
     if hasattr(v, "isoformat"):
         return (1, v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat())
     return (1, v)
@@ -75,11 +75,32 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def _sort_key(row):
+    # Exact values first, floats coarsened, so tiny float differences
+    # cannot reorder rows that differ elsewhere.
+    exact = tuple(repr(v) for v in row if not isinstance(v[1], float))
+    coarse = tuple(float(f"{v[1]:.6g}") for v in row if isinstance(v[1], float))
+    return exact, coarse
+
+
+def _same(a, e):
+    if len(a) != len(e):
+        return False
+    for x, y in zip(a, e):
+        if isinstance(x[1], float) or isinstance(y[1], float):
+            if x[0] != y[0] or not math.isclose(float(x[1]), float(y[1]), rel_tol=1e-9,
+                                                abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(actual, expected, ordered=False):
-    """Equal as lists (ordered) or as multisets; floats to 6 places."""
+    """Equal as lists (ordered) or as multisets; floats to a relative 1e-9."""
     if not ordered:
-        actual = sorted(actual, key=repr)
-        expected = sorted(expected, key=repr)
+        actual = sorted(actual, key=_sort_key)
+        expected = sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+        assert _same(a, e), (a, e)
