@@ -2,7 +2,8 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from paddock.functions.columns import (calculated_points, count_wins, full_name,
-                                       null_safe_key_match, race_start_timestamp)
+                                       null_safe_key_match, race_start_timestamp,
+                                       timing_text_ms)
 
 __all__ = ["calculated_points", "count_wins", "full_name", "null_safe_key_match",
-           "race_start_timestamp"]
+           "race_start_timestamp", "timing_text_ms"]

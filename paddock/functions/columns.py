@@ -50,3 +50,21 @@ def null_safe_key_match(left, right, keys) -> Column:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+# Timing text: seconds with an optional fraction, optionally preceded by
+# minutes and hours ("22.590", "1:31.994", "1:43:35.013").
+TIMING_TEXT_PATTERN = r"^[0-9]+(:[0-9]+){0,2}(\.[0-9]+)?$"
+
+
+def timing_text_ms(text: Column | str) -> Column:
+    """Milliseconds of a timing text, or NULL when it is not one ("\\N", "")."""
+    t = F.col(text) if isinstance(text, str) else text
+    parts = F.split(t, ":")
+    n = F.size(parts)
+
+    def part(i: int) -> Column:
+        return F.when(n >= i, F.element_at(parts, -i).try_cast("bigint")).otherwise(F.lit(0))
+    seconds = F.element_at(parts, -1).try_cast("decimal(18,3)")
+    total = part(3) * 3600 + part(2) * 60 + seconds
+    return F.when(t.rlike(TIMING_TEXT_PATTERN), F.round(total * 1000).cast("bigint"))

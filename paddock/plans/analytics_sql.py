@@ -268,3 +268,40 @@ LATE_DELIVERY_DIFF = (_diff("results_late", "results", "results_late", ("resultI
                       + "\nUNION ALL\n"
                       + _diff("lap_times_late", "lap_times", "lap_times_late",
                               ("raceId", "driverId", "lap")))
+
+
+def _timing_ms(col: str) -> str:
+    parts = f"string_split({col}, ':')"
+    return f"""CASE WHEN regexp_full_match({col}, '[0-9]+(:[0-9]+){{0,2}}(\\.[0-9]+)?') THEN
+  CAST(round(((CASE WHEN len({parts}) >= 3 THEN CAST({parts}[-3] AS BIGINT) ELSE 0 END) * 3600
+            + (CASE WHEN len({parts}) >= 2 THEN CAST({parts}[-2] AS BIGINT) ELSE 0 END) * 60
+            + CAST({parts}[-1] AS DECIMAL(18, 3))) * 1000) AS BIGINT) END"""
+
+
+QUALIFYING_GAP_TO_POLE = f"""
+WITH q AS (SELECT qualifyId, raceId, driverId,
+                  least({_timing_ms('q1')}, {_timing_ms('q2')}, {_timing_ms('q3')}) AS best_ms
+           FROM (SELECT DISTINCT * FROM qualifying WHERE qualifyId IS NOT NULL)
+           WHERE raceId IS NOT NULL)
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, best_ms,
+       min(best_ms) OVER (PARTITION BY raceId) AS pole_ms,
+       best_ms - min(best_ms) OVER (PARTITION BY raceId) AS gap_ms
+FROM q
+"""
+
+PIT_STOP_DURATION_AUDIT = f"""
+WITH s AS (SELECT *, {_timing_ms('duration')} AS parsed FROM ({_STOPS}))
+SELECT raceId AS race_id, count(*) AS stops, count(parsed) AS parsed_durations,
+       count(*) FILTER (WHERE parsed <> milliseconds) AS mismatches
+FROM s GROUP BY raceId
+"""
+
+DRIVER_SEASON_SUMMARY = f"""
+WITH re AS ({_RESULTS}), ra AS ({_RACES})
+SELECT ra.year AS race_year, re.driverId AS driver_id, count(DISTINCT re.raceId) AS starts,
+       count(*) FILTER (WHERE re.position = 1) AS wins,
+       count(*) FILTER (WHERE re.position IN (1, 2, 3)) AS podiums,
+       CAST(sum(re.points) AS DOUBLE) AS points, min(re.position) AS best_finish,
+       count(*) FILTER (WHERE re.position IS NULL) AS not_classified
+FROM re JOIN ra ON re.raceId = ra.raceId GROUP BY ra.year, re.driverId
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import store
 from paddock.plans import (careers, laps, marts, models, network, pipeline, quality, reports,
-                           sketches)
+                           sketches, timing)
 from paddock.plans.entities import BY_NAME, RESULTS
 from paddock.plans.ingest import (RawLayout, load_entity, now_utc, processed_rows,
                                   read_entity)
@@ -265,3 +265,16 @@ def predict_retirement(spark: SparkSession, raw_root: str) -> DataFrame:
 def cluster_driver_pace(spark: SparkSession, raw_root: str) -> DataFrame:
     return models.cluster_driver_pace(raw_table(spark, raw_root, "lap_times"),
                                       raw_table(spark, raw_root, "races"))
+
+
+def qualifying_gap_to_pole(spark: SparkSession, raw_root: str) -> DataFrame:
+    return timing.qualifying_gap_to_pole(raw_table(spark, raw_root, "qualifying"))
+
+
+def pit_stop_duration_audit(spark: SparkSession, raw_root: str) -> DataFrame:
+    return timing.pit_stop_duration_audit(raw_table(spark, raw_root, "pit_stops"))
+
+
+def driver_season_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    return timing.driver_season_summary(raw_table(spark, raw_root, "results"),
+                                        raw_table(spark, raw_root, "races"))

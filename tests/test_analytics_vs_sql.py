@@ -30,6 +30,9 @@ CASES = [
     ("raw_feed_quality", ref.RAW_FEED_QUALITY),
     ("orphan_references", ref.ORPHAN_REFERENCES),
     ("late_delivery_diff", ref.LATE_DELIVERY_DIFF),
+    ("qualifying_gap_to_pole", ref.QUALIFYING_GAP_TO_POLE),
+    ("pit_stop_duration_audit", ref.PIT_STOP_DURATION_AUDIT),
+    ("driver_season_summary", ref.DRIVER_SEASON_SUMMARY),
 ]
 
 # Jobs that must fail when one lap or stop key is carried by two different rows.
