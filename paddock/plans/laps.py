@@ -18,26 +18,42 @@ def _laps(lap_times: DataFrame, strict: bool = False) -> DataFrame:
     return distinct_keyed(lap_times, LAP_KEY, strict, "lap_times")
 
 
+def _timed_laps(lap_times: DataFrame) -> DataFrame:
+    return lap_times.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull()
+                           & F.col("lap").isNotNull() & F.col("milliseconds").isNotNull())
+
+
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
-    """Every timed lap equal to its race's minimum lap time; ties all kept."""
-    timed = _laps(lap_times).where(F.col("milliseconds").isNotNull())
+    """Every timed lap equal to its race's minimum lap time; ties all kept.
+
+    Exact repeats do not change a minimum, so minimums are taken over the raw
+    rows (combined map-side) and only the matching laps are de-duplicated.
+    """
+    timed = _timed_laps(lap_times)
     best = timed.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
-    return (timed.join(best, ["raceId", "milliseconds"], "left_semi")
+    return (timed.join(best, ["raceId", "milliseconds"], "left_semi").dropDuplicates()
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "lap", "milliseconds", "time"))
 
 
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFrame) -> DataFrame:
-    """All-time fastest timed lap of each circuit over every race held there."""
-    timed = _laps(lap_times).where(F.col("milliseconds").isNotNull())
-    placed = (timed.join(races_by_id(races).select("raceId", "race_year", "circuitId"),
-                         "raceId", "inner")
+    """All-time fastest timed lap of each circuit over every race held there.
+
+    Race minimums are rolled up to circuits first; only laps equal to their
+    circuit's record are joined back and de-duplicated.
+    """
+    timed = _timed_laps(lap_times)
+    venues = (races_by_id(races).select("raceId", "race_year", "circuitId")
               .join(circuits_by_id(circuits), "circuitId", "inner"))
-    best = placed.groupBy("circuitId").agg(F.min("milliseconds").alias("milliseconds"))
-    return (placed.join(best, ["circuitId", "milliseconds"], "left_semi")
+    race_best = timed.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
+    record = (race_best.join(venues, "raceId").groupBy("circuitId")
+              .agg(F.min("milliseconds").alias("milliseconds")))
+    record_by_race = venues.join(record, "circuitId")
+    return (timed.join(record_by_race, ["raceId", "milliseconds"], "inner")
             .select(F.col("circuitId").alias("circuit_id"), "circuit_name",
                     F.col("raceId").alias("race_id"), "race_year",
-                    F.col("driverId").alias("driver_id"), "lap", "milliseconds"))
+                    F.col("driverId").alias("driver_id"), "lap", "milliseconds", "time")
+            .dropDuplicates().drop("time"))
 
 
 def driver_race_pace(lap_times: DataFrame) -> DataFrame:

@@ -93,15 +93,20 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def delivery_diff(name: str, first: DataFrame, late: DataFrame, keys) -> DataFrame:
-    """How many keys of a later delivery are new, changed or unchanged."""
-    f = first.where(~any_null(keys)).dropDuplicates()
+    """How many keys of a later delivery are new, changed or unchanged.
+
+    The first delivery is cut down to the late keys by a semi-join before it
+    is de-duplicated, so a small late delivery never shuffles the whole
+    first one.
+    """
     lt = late.where(~any_null(keys)).dropDuplicates()
+    late_keys = lt.select(*keys).distinct()
+    f = first.where(~any_null(keys)).join(late_keys, list(keys), "left_semi").dropDuplicates()
     cond = reduce(lambda a, b: a & b,
                   [lt[c].eqNullSafe(f[c]) for c in lt.columns])
     same = lt.join(f, cond, "left_semi").select(*keys).distinct().withColumn("_same", F.lit(1))
     present = f.select(*keys).distinct().withColumn("_present", F.lit(1))
-    flags = (lt.select(*keys).distinct()
-             .join(present, list(keys), "left").join(same, list(keys), "left"))
+    flags = late_keys.join(present, list(keys), "left").join(same, list(keys), "left")
     return flags.agg(F.count(F.lit(1)).alias("late_keys"),
                      F.count_if(F.col("_present").isNull()).alias("inserted"),
                      F.count_if(F.col("_same").isNotNull()).alias("unchanged")).select(
