@@ -160,3 +160,48 @@ FROM calc WHERE team IN (SELECT team_name FROM top)
 GROUP BY race_year, team
 ORDER BY average_points DESC, race_year, team_name
 """
+
+# Row counts of the four presentation tables.
+TRANSFORM_COUNTS = FACT_CTES + """,
+ds AS (SELECT DISTINCT race_year, driver_name, driver_nationality, team FROM race_results),
+cs AS (SELECT DISTINCT race_year, team FROM race_results)
+SELECT 'race_results' AS table_name, (SELECT count(*) FROM race_results) AS row_count
+UNION ALL SELECT 'race_results_calculated', (SELECT count(*) FROM calc)
+UNION ALL SELECT 'driver_standing', (SELECT count(*) FROM ds)
+UNION ALL SELECT 'constructor_standing', (SELECT count(*) FROM cs)
+"""
+
+# Driver standings after the late results delivery replaced matching rows.
+REFRESHED_DRIVER_STANDINGS = DRIVER_STANDINGS.replace(
+    "re AS (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL),",
+    """re AS (
+  SELECT * FROM (SELECT DISTINCT * FROM results_late WHERE resultId IS NOT NULL)
+  UNION ALL
+  SELECT * FROM (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL) f
+  WHERE NOT EXISTS (SELECT 1 FROM results_late l WHERE l.resultId = f.resultId)),""")
+
+# Row counts of the nine reports with their default parameters.
+REPORT_COUNTS = FACT_CTES + """,
+dd AS (SELECT driver_name, avg(calculated_points) AS a FROM calc GROUP BY driver_name
+       HAVING count(*) > 50),
+tt AS (SELECT team, avg(calculated_points) AS a FROM calc GROUP BY team HAVING count(*) > 100),
+dr AS (SELECT driver_name, rank() OVER (ORDER BY a DESC) AS r FROM dd),
+tr AS (SELECT team, rank() OVER (ORDER BY a DESC) AS r FROM tt)
+SELECT 'dominant_drivers' AS report, (SELECT count(*) FROM dd) AS rows
+UNION ALL SELECT 'dominant_drivers_era', (SELECT count(*) FROM (
+  SELECT driver_name FROM calc WHERE race_year BETWEEN 2010 AND 2020
+  GROUP BY driver_name HAVING count(*) > 50))
+UNION ALL SELECT 'dominant_teams', (SELECT count(*) FROM tt)
+UNION ALL SELECT 'dominant_teams_era', (SELECT count(*) FROM (
+  SELECT team FROM calc WHERE race_year BETWEEN 2010 AND 2020
+  GROUP BY team HAVING count(*) > 100))
+UNION ALL SELECT 'ranked_drivers', (SELECT count(*) FROM dd)
+UNION ALL SELECT 'top_drivers_by_season', (SELECT count(*) FROM (
+  SELECT DISTINCT race_year, driver_name FROM calc
+  WHERE driver_name IN (SELECT driver_name FROM dr WHERE r <= 10)))
+UNION ALL SELECT 'top_drivers_career', (SELECT count(*) FROM dr WHERE r <= 10
+                                        AND driver_name IS NOT NULL)
+UNION ALL SELECT 'ranked_teams', (SELECT count(*) FROM tt)
+UNION ALL SELECT 'top_teams_by_season', (SELECT count(*) FROM (
+  SELECT DISTINCT race_year, team FROM calc WHERE team IN (SELECT team FROM tr WHERE r <= 5)))
+"""
