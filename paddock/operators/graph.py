@@ -16,11 +16,18 @@ CHECKPOINT_EVERY = 4
 
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
+    """Materialise an iteration: a reliable checkpoint every few iterations,
+    otherwise a persisted copy that the next iteration releases."""
     if i % CHECKPOINT_EVERY == 0:
         return df.checkpoint(eager=True)
     return df.persist()
 
 
+def _release(df: DataFrame | None) -> None:
+    if df is not None and df.is_cached:
+        df.unpersist()
+
+
 def connected_components(vertices: DataFrame, memberships: DataFrame,
                          max_iterations: int = 100) -> DataFrame:
     """Components of the graph linking vertices that share a group.
@@ -52,7 +59,8 @@ def connected_components(vertices: DataFrame, memberships: DataFrame,
                           .alias("label")))
         jumped = _cut(jumped, i)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+                   .where(F.col("label") != F.col("old")).count())
+        _release(labels)
         labels = jumped
         if changed == 0:
             break
@@ -82,6 +90,7 @@ def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,
     vertices = out_weight.select("v", "w").checkpoint(eager=True)
     n = vertices.count()
     scores = vertices.select("v", F.lit(1.0 / n).alias("score"))
+    previous = None
     for i in range(1, max_iterations + 1):
         share = placed_w.join(scores, "v").withColumn(
             "x", F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(F.lit(0.0)))
@@ -97,6 +106,8 @@ def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,
                        F.col("score").alias("old")))
         new = _cut(new, i)
         delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        _release(previous)
+        previous = new
         scores = new.select("v", "score")
         if delta < tolerance:
             break

@@ -29,20 +29,19 @@ def build_session(app_name: str = "paddock", master: str | None = None,
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    On a cluster this setting must point at shared storage. Only a local
-    session without it gets a private folder, which is also set as the
-    checkpoint folder so that checkpoint() works.
+    On a cluster this setting must point at shared storage. Without it, the
+    session's checkpoint folder is used if one was set; only a local session
+    with neither gets a private folder, which also becomes its checkpoint
+    folder so that checkpoint() works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         root = tempfile.mkdtemp(prefix="paddock-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
