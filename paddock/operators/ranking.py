@@ -6,7 +6,8 @@ rows that tie on (p, o) are first collapsed by aggregation, so a value held
 by a third of all rows costs one row per map task. The distinct sort values
 are then range-partitioned on (p, o): a large p spreads over many tasks,
 each task ranks its slice, and per-slice row counts give the offsets. Ranks
-are joined back to the rows on (p, o), NULL equal to NULL.
+are joined back to the rows on (p, o), NULL equal to NULL. The input is
+checkpointed first, so whatever produced it runs once.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ def rank_by(df: DataFrame, order: Sequence[tuple[str, str]],
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     scratch_root(spark)
+    # The rows are read twice (tie counts, then the join back); materialise
+    # them once so the plan that produced them runs once.
+    df = df.checkpoint(eager=True)
     values = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
               .repartitionByRange(n, *sort)
               .withColumn("_slice", F.spark_partition_id())
