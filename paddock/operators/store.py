@@ -13,9 +13,11 @@ upsert rewrites the table: one distributed pass, no transaction log.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.sources import fs
 
@@ -53,11 +55,15 @@ def table_exists(spark: SparkSession, table_path: str) -> bool:
 
 
 def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """Rows of the current version, columns in the order they were written
+    (a partition column read back last is moved to its place)."""
     path = current_version(spark, table_path)
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    order = _column_order(spark, path)
+    return df.select(*order) if order and sorted(order) == sorted(df.columns) else df
 
 
 def write_version(df: DataFrame, table_path: str, partition_by=None) -> str:
@@ -65,12 +71,18 @@ def write_version(df: DataFrame, table_path: str, partition_by=None) -> str:
 
     The version becomes current only when Spark commits the write. Numbers
     are never reused, so an abandoned write stays apart from later ones.
+    With partition_by, rows are first range-partitioned on the partition
+    columns and a row hash, so each task writes few partitions and a very
+    large partition is written by several tasks.
     """
     spark = df.sparkSession
     taken = _versions(spark, table_path)
     number = (taken[-1][0] + 1) if taken else 1
     path = f"{table_path.rstrip('/')}/v{number:08d}"
-    _mark_owner(spark, path)
+    _mark_owner(spark, path, df.columns)
+    if partition_by:
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by],
+                                   F.xxhash64(*df.columns))
     # The owner marker already created the folder, so the write appends to it.
     writer = df.write.mode("append")
     if partition_by:
@@ -79,15 +91,35 @@ def write_version(df: DataFrame, table_path: str, partition_by=None) -> str:
     return path
 
 
-def _mark_owner(spark: SparkSession, path: str) -> None:
+def _mark_owner(spark: SparkSession, path: str, columns) -> None:
     """Create the version folder with a marker naming it a store version, so
-    that clean-up only ever removes folders this store made."""
+    that clean-up only ever removes folders this store made. The marker
+    holds the column order of the table."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/{OWNER_MARKER}")
     fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fsys.exists(p.getParent()):
         raise FileExistsError(path)
-    fsys.create(p, False).close()
+    out = fsys.create(p, False)
+    out.write(bytearray(json.dumps({"columns": list(columns)}).encode("utf-8")))
+    out.close()
+
+
+def _column_order(spark: SparkSession, path: str) -> list[str] | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/{OWNER_MARKER}")
+    fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fsys.exists(p):
+        return None
+    stream = fsys.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+    finally:
+        stream.close()
+    if not text:
+        return None
+    return json.loads(text).get("columns")
 
 
 def is_store_version(spark: SparkSession, path: str) -> bool:
@@ -103,9 +135,12 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     qualified = f"`{database}`.`{name}`"
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
     else:
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
+        # The catalog tracks partitions: list those of the new version.
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {qualified}")
 
 
 def publish(df: DataFrame, table_path: str, database: str | None = None,
@@ -116,4 +151,4 @@ def publish(df: DataFrame, table_path: str, database: str | None = None,
     if database and name:
         ensure_database(spark, database, table_path.rstrip("/").rsplit("/", 1)[0])
         register_table(spark, database, name, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

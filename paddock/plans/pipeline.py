@@ -19,6 +19,9 @@ from paddock.plans.ingest import RawLayout, ingest_all, now_utc, table_counts
 PRESENTATION_DB = "presentation"
 FACT_INPUTS = (CIRCUITS, RACES, RESULTS, DRIVERS, CONSTRUCTORS)
 DERIVED_TABLES = ("race_results_calculated", "driver_standing", "constructor_standing")
+# Tables stored in one folder per season, so season filters read only the
+# seasons they need.
+SEASON_PARTITIONED = {"race_results": ["race_year"], "race_results_calculated": ["race_year"]}
 
 
 def read_processed(spark: SparkSession, processed_root: str) -> dict[str, DataFrame]:
@@ -37,7 +40,8 @@ def build_presentation(spark: SparkSession, processed: dict[str, DataFrame],
     fact = marts.race_results(processed["circuits"], processed["races"],
                               processed["results"], processed["drivers"],
                               processed["constructors"], created)
-    stored = store.publish(fact, f"{root}/race_results", PRESENTATION_DB, "race_results")
+    stored = store.publish(fact, f"{root}/race_results", PRESENTATION_DB, "race_results",
+                           partition_by=SEASON_PARTITIONED.get("race_results"))
     builders = {
         "race_results_calculated": marts.race_results_calculated,
         "driver_standing": marts.driver_standings,
@@ -45,7 +49,8 @@ def build_presentation(spark: SparkSession, processed: dict[str, DataFrame],
     }
     paths = {"race_results": f"{root}/race_results"}
     for name in tables:
-        store.publish(builders[name](stored), f"{root}/{name}", PRESENTATION_DB, name)
+        store.publish(builders[name](stored), f"{root}/{name}", PRESENTATION_DB, name,
+                      partition_by=SEASON_PARTITIONED.get(name))
         paths[name] = f"{root}/{name}"
     return paths
 

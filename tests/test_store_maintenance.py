@@ -43,3 +43,18 @@ def test_compact_then_vacuum(spark):
     assert os.path.isdir(stray)
     assert store.read_table(spark, table).count() == 2000
     assert sorted(r.id for r in store.read_table(spark, table).collect()) == list(range(2000))
+
+
+def test_partitioned_versions_keep_order_and_catalog_rows(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="paddock-part-"), "facts")
+    first = spark.range(0, 90).select((F.col("id") % 3).cast("int").alias("season"),
+                                      F.col("id").alias("v"))
+    second = spark.range(0, 40).select((F.col("id") % 4).cast("int").alias("season"),
+                                       F.col("id").alias("v"))
+    store.publish(first, table, "parts", "facts", partition_by=["season"])
+    assert spark.table("parts.facts").count() == 90
+    stored = store.publish(second, table, "parts", "facts", partition_by=["season"])
+    assert stored.columns == ["season", "v"]
+    assert store.read_table(spark, table).columns == ["season", "v"]
+    assert spark.table("parts.facts").count() == 40
+    assert sorted(r.v for r in store.read_table(spark, table).collect()) == list(range(40))
