@@ -19,9 +19,10 @@ from paddock.plans.ingest import RawLayout, ingest_all, now_utc, table_counts
 PRESENTATION_DB = "presentation"
 FACT_INPUTS = (CIRCUITS, RACES, RESULTS, DRIVERS, CONSTRUCTORS)
 DERIVED_TABLES = ("race_results_calculated", "driver_standing", "constructor_standing")
-# Tables stored in one folder per season, so season filters read only the
-# seasons they need.
-SEASON_PARTITIONED = {"race_results": ["race_year"], "race_results_calculated": ["race_year"]}
+# Tables stored in one folder per season, so that the season filters of the
+# era reports read only the seasons they need. The fact table is read whole
+# by the standings, so it stays unpartitioned.
+SEASON_PARTITIONED = {"race_results_calculated": ["race_year"]}
 
 
 def read_processed(spark: SparkSession, processed_root: str) -> dict[str, DataFrame]:
