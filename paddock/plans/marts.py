@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import calculated_points, count_wins
 from paddock.operators.ranking import DESC, rank_by
+from paddock.operators.sizing import broadcast_if_small
+
+# Circuits and teams are small reference tables; they are broadcast when a
+# size check confirms it, and joined by shuffle otherwise.
+DIMENSION_MAX_ROWS = 100_000
 
 RACE_RESULTS_COLUMNS = ("race_year", "race_name", "race_date", "circuit_location",
                         "driver_name", "driver_number", "driver_nationality", "team", "grid",
@@ -23,21 +28,26 @@ def race_results(circuits: DataFrame, races: DataFrame, results: DataFrame,
 
     Inputs are processed tables. Inner joins drop results lacking a parent;
     two results of one driver for one team in one race stay two rows. The
-    race's circuit is joined first (both small), then results are joined to
-    races, drivers and teams; Spark picks broadcast or sort-merge per join
-    from sizes, and adaptive execution splits a skewed driver key.
+    race's circuit is joined first, then results are joined to races,
+    drivers and teams. Circuits and teams are broadcast behind a row-count
+    check; for races and drivers, which grow with the data, Spark picks
+    broadcast or sort-merge from sizes, and adaptive execution splits a
+    skewed driver key.
     """
     located = (races.select("race_id", "race_year", "race_name",
                             F.col("race_timestamp").alias("race_date"), "circuit_id")
-               .join(circuits.select("circuit_id", F.col("location").alias("circuit_location")),
-                     "circuit_id", "inner")
+               .join(broadcast_if_small(
+                   circuits.select("circuit_id", F.col("location").alias("circuit_location")),
+                   DIMENSION_MAX_ROWS), "circuit_id", "inner")
                .drop("circuit_id"))
     entries = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                              F.col("time").alias("race_time"), "points", "position")
     people = drivers.select("driver_id", F.col("name").alias("driver_name"),
                             F.col("number").alias("driver_number"),
                             F.col("nationality").alias("driver_nationality"))
-    teams = constructors.select("constructor_id", F.col("constructor_name").alias("team"))
+    teams = broadcast_if_small(
+        constructors.select("constructor_id", F.col("constructor_name").alias("team")),
+        DIMENSION_MAX_ROWS)
     joined = (entries.join(located, "race_id", "inner")
               .join(people, "driver_id", "inner")
               .join(teams, "constructor_id", "inner"))
