@@ -92,21 +92,16 @@ class LoadOutcome:
     quarantine_path: str | None
 
 
-def load_entity(spark: SparkSession, entity: Entity, raw_df: DataFrame, processed_root: str,
-                stamp: dt.datetime | None = None, quarantine_root: str | None = None,
-                database: str = PROCESSED_DB) -> LoadOutcome:
-    """Create or upsert the processed table of one entity from a raw batch.
-
-    The existing table is found by its path, not by the catalog, so a load
-    from a new session merges instead of overwriting.
-    """
-    stamp = stamp or now_utc()
-    unique, rejects = keyed_rows(raw_df, entity)
-    batch = conform(unique, entity, stamp)
+def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects: DataFrame,
+                  processed_root: str, quarantine_root: str | None,
+                  database: str) -> LoadOutcome:
+    """Write rejects, then create or upsert the processed table and point its
+    name at the new version. The existing table is found by its path, not by
+    the catalog, so a load from a new session merges instead of
+    overwriting."""
     quarantine_path = None
     if quarantine_root:
         quarantine_path = store.write_version(rejects, f"{quarantine_root}/{entity.name}")
-
     table_path = f"{processed_root.rstrip('/')}/{entity.name}"
     current = store.current_version(spark, table_path)
     if current is None:
@@ -120,6 +115,17 @@ def load_entity(spark: SparkSession, entity: Entity, raw_df: DataFrame, processe
     return LoadOutcome(entity.name, table_path, version, quarantine_path)
 
 
+def load_entity(spark: SparkSession, entity: Entity, raw_df: DataFrame, processed_root: str,
+                stamp: dt.datetime | None = None, quarantine_root: str | None = None,
+                database: str = PROCESSED_DB) -> LoadOutcome:
+    """Create or upsert the processed table of one entity from a raw batch
+    holding at most one version of each key (exact repeats allowed)."""
+    stamp = stamp or now_utc()
+    unique, rejects = keyed_rows(raw_df, entity)
+    return _commit_batch(spark, entity, conform(unique, entity, stamp), rejects,
+                         processed_root, quarantine_root, database)
+
+
 def load_latest_deliveries(spark: SparkSession, entity: Entity, raw_df: DataFrame,
                            order: list[str], processed_root: str,
                            stamp: dt.datetime | None = None,
@@ -130,19 +136,8 @@ def load_latest_deliveries(spark: SparkSession, entity: Entity, raw_df: DataFram
     stamp = stamp or now_utc()
     good, rejects = split_null_keys(raw_df, entity.key)
     unique = latest_per_key(good, entity.key, order, label=entity.raw_table)
-    batch = conform(unique, entity, stamp)
-    quarantine_path = None
-    if quarantine_root:
-        quarantine_path = store.write_version(rejects.drop(*order),
-                                              f"{quarantine_root}/{entity.name}")
-    table_path = f"{processed_root.rstrip('/')}/{entity.name}"
-    current = store.current_version(spark, table_path)
-    result = batch if current is None else upsert(
-        spark.read.schema(batch.schema).parquet(current), batch, entity.processed_key)
-    version = store.write_version(result, table_path)
-    store.ensure_database(spark, database, processed_root)
-    store.register_table(spark, database, entity.name, version)
-    return LoadOutcome(entity.name, table_path, version, quarantine_path)
+    return _commit_batch(spark, entity, conform(unique, entity, stamp), rejects.drop(*order),
+                         processed_root, quarantine_root, database)
 
 
 def ingest_entity(spark: SparkSession, name: str, layout: RawLayout, processed_root: str,
