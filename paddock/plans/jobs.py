@@ -105,6 +105,10 @@ def top_teams_by_season(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.top_teams_by_season(calculated_frame(spark, raw_root))
 
 
+def dominant_drivers_by_decade(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.dominant_drivers_by_decade(calculated_frame(spark, raw_root))
+
+
 def season_champions(spark: SparkSession, raw_root: str) -> DataFrame:
     fact = fact_frame(spark, raw_root)
     return marts.season_champions(marts.driver_standings(fact), marts.constructor_standings(fact))

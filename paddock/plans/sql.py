@@ -205,3 +205,11 @@ UNION ALL SELECT 'ranked_teams', (SELECT count(*) FROM tt)
 UNION ALL SELECT 'top_teams_by_season', (SELECT count(*) FROM (
   SELECT DISTINCT race_year, team FROM calc WHERE team IN (SELECT team FROM tr WHERE r <= 5)))
 """
+
+DOMINANT_DRIVERS_BY_DECADE = FACT_CTES + f""",
+g AS (SELECT CAST(floor(race_year / 10) * 10 AS INTEGER) AS decade, driver_name, {_MEASURES}
+      FROM calc GROUP BY 1, 2 HAVING count(*) > 20)
+SELECT *, CAST(rank() OVER (PARTITION BY decade ORDER BY average_points DESC) AS INTEGER) AS rank
+FROM g QUALIFY rank <= 3
+ORDER BY decade, rank, driver_name
+"""

@@ -20,6 +20,8 @@ CASES = [
     ("top_drivers_by_season", jobs.top_drivers_by_season, ref.TOP_DRIVERS_BY_SEASON, True),
     ("top_drivers_career", jobs.top_drivers_career, ref.TOP_DRIVERS_CAREER, True),
     ("top_teams_by_season", jobs.top_teams_by_season, ref.TOP_TEAMS_BY_SEASON, True),
+    ("dominant_drivers_by_decade", jobs.dominant_drivers_by_decade,
+     ref.DOMINANT_DRIVERS_BY_DECADE, True),
     ("transform_all", jobs.transform_all, ref.TRANSFORM_COUNTS, False),
     ("refresh_after_late_results", jobs.refresh_after_late_results,
      ref.REFRESHED_DRIVER_STANDINGS, False),
