@@ -90,6 +90,8 @@ def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,
     vertices = out_weight.select("v", "w").checkpoint(eager=True)
     n = vertices.count()
     scores = vertices.select("v", F.lit(1.0 / n).alias("score"))
+    # Score held by drivers with no one ahead; at the start, their share.
+    dangling = vertices.where(F.col("w") == 0).count() / n
     previous = None
     for i in range(1, max_iterations + 1):
         share = placed_w.join(scores, "v").withColumn(
@@ -97,15 +99,16 @@ def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,
         inflow = (share.withColumn("from_behind", F.coalesce(F.sum("x").over(
             _range_window(["race"], "place", lower=1, upper=None)), F.lit(0.0)))
             .groupBy("v").agg(F.sum("from_behind").alias("inflow")))
-        dangling = (vertices.where(F.col("w") == 0).join(scores, "v")
-                    .agg(F.sum("score")).first()[0]) or 0.0
         new = (vertices.join(scores, "v").join(inflow, "v", "left")
-               .select("v", (F.lit((1 - damping) / n)
-                             + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                 + F.lit(dangling / n))).alias("score"),
+               .select("v", "w", (F.lit((1 - damping) / n)
+                                  + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
+                                                      + F.lit(dangling / n))).alias("score"),
                        F.col("score").alias("old")))
         new = _cut(new, i)
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        # One pass gives both the change and the next dangling mass.
+        delta, dangling = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))),
+                                  F.sum(F.when(F.col("w") == 0, F.col("score")))).first()
+        dangling = dangling or 0.0
         _release(previous)
         previous = new
         scores = new.select("v", "score")
