@@ -26,8 +26,9 @@ def main(argv=None) -> None:
     parser.add_argument("--raw-format", default="files", choices=["files", "parquet"])
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--master")
+    parser.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     wh = args.warehouse.rstrip("/")
     layout = RawLayout(args.raw, args.raw_format) if args.raw else None
     if args.layer == "ingest":

@@ -10,14 +10,24 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "paddock", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Session with adaptive execution on and UTC as the session time zone."""
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: str = "128m") -> SparkSession:
+    """Session with adaptive execution on and UTC as the session time zone.
+
+    Scans split files into pieces of about partition_bytes, and adaptive
+    execution coalesces shuffle output towards the same size and splits
+    skewed join partitions, so tasks stay within executor memory whatever
+    the scale. shuffle_partitions is the starting number of shuffle
+    partitions; set it to a few times the cluster's cores for large runs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+               .config("spark.sql.files.maxPartitionBytes", partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
