@@ -95,8 +95,8 @@ class LoadOutcome:
 def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects: DataFrame,
                   processed_root: str, quarantine_root: str | None,
                   database: str) -> LoadOutcome:
-    """Write rejects, then create or upsert the processed table and point its
-    name at the new version. The existing table is found by its path, not by
+    """Write rejects, then create or upsert the processed table (each file
+    sorted by key) and point its name at the new version. The existing table is found by its path, not by
     the catalog, so a load from a new session merges instead of
     overwriting."""
     quarantine_path = None
@@ -109,7 +109,9 @@ def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects
     else:
         existing = spark.read.schema(batch.schema).parquet(current)
         result = upsert(existing, batch, entity.processed_key)
-    version = store.write_version(result, table_path)
+    # Sorted by key within each file, so row groups cover narrow key ranges
+    # and filters on the key skip most of them.
+    version = store.write_version(result.sortWithinPartitions(*entity.processed_key), table_path)
     store.ensure_database(spark, database, processed_root)
     store.register_table(spark, database, entity.name, version)
     return LoadOutcome(entity.name, table_path, version, quarantine_path)
