@@ -2,8 +2,7 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from paddock.functions.columns import (calculated_points, count_wins, full_name,
-                                       null_safe_key_match, race_start_timestamp,
-                                       timing_text_ms)
+                                       race_start_timestamp, timing_text_ms)
 
-__all__ = ["calculated_points", "count_wins", "full_name", "null_safe_key_match",
-           "race_start_timestamp", "timing_text_ms"]
+__all__ = ["calculated_points", "count_wins", "full_name", "race_start_timestamp",
+           "timing_text_ms"]

@@ -43,15 +43,6 @@ def count_wins(position: Column | str) -> Column:
     return F.count_if(p == 1)
 
 
-def null_safe_key_match(left, right, keys) -> Column:
-    """Equality on every key column, NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 # Timing text: seconds with an optional fraction, optionally preceded by
 # minutes and hours ("22.590", "1:31.994", "1:43:35.013").
 TIMING_TEXT_PATTERN = r"^[0-9]+(:[0-9]+){0,2}(\.[0-9]+)?$"
