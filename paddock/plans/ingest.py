@@ -31,10 +31,14 @@ class RawLayout:
 
     "files" is the feed's own layout (CSV, JSON lines and JSON documents as
     each entity declares); "parquet" is one Parquet file or folder per raw
-    table, named <raw table>.parquet.
+    table, named <raw table>.parquet. reader_options maps a raw format to
+    extra reader options, for example {"csv": {"header": False}} for CSV
+    files without a header row (by default each file's first line is taken
+    as its header).
     """
     root: str
     kind: str = "files"
+    reader_options: dict | None = None
 
     def path(self, entity: Entity, raw_table: str | None = None) -> str:
         table = raw_table or entity.raw_table
@@ -51,8 +55,9 @@ class RawLayout:
 
 def read_entity(spark: SparkSession, entity: Entity, layout: RawLayout,
                 raw_table: str | None = None) -> DataFrame:
-    return raw.read_raw(spark, layout.format(entity), layout.path(entity, raw_table),
-                        entity.schema)
+    fmt = layout.format(entity)
+    options = (layout.reader_options or {}).get(fmt, {})
+    return raw.read_raw(spark, fmt, layout.path(entity, raw_table), entity.schema, **options)
 
 
 def now_utc() -> dt.datetime:

@@ -38,8 +38,8 @@ def read_json_documents(spark: SparkSession, path: str, schema: str, **options:
             .options(mode="PERMISSIVE", multiLine="true", **options).json(path))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    return spark.read.schema(schema).options(**options).parquet(path)
 
 
 READERS = {
@@ -50,7 +50,9 @@ READERS = {
 }
 
 
-def read_raw(spark: SparkSession, fmt: str, path: str, schema: str) -> DataFrame:
+def read_raw(spark: SparkSession, fmt: str, path: str, schema: str, **options) -> DataFrame:
+    """Read a raw table; options go to the reader (for example header=False
+    for CSV files without a header row)."""
     if fmt not in READERS:
         raise ValueError(f"unknown raw format {fmt!r}")
-    return READERS[fmt](spark, path, schema)
+    return READERS[fmt](spark, path, schema, **options)

@@ -144,3 +144,16 @@ def test_empty_batch_and_rerun_change_nothing(spark, root):
     write(root, "raw/circuits_none.csv", CIRCUITS_CSV.splitlines()[0] + "\n")
     after, _ = load(spark, root, "circuits", raw_table="circuits_none")
     assert sorted(tuple(r)[:-1] for r in after.collect()) == expected
+
+
+def test_headerless_csv_files(spark, root):
+    rows = "1,1,1,1,1:30.000,90000\n1,1,2,1,1:31.000,91000\n"
+    write(root, "raw/lap_times/a.csv", rows)
+    write(root, "raw/lap_times/b.csv", rows.replace("1,1,", "1,2,"))
+    lost = ingest_entity(spark, "laptimes", RawLayout(os.path.join(root, "raw")),
+                         os.path.join(root, "processed_default"))
+    assert store.read_table(spark, lost.table_path).count() == 2
+    kept = ingest_entity(spark, "laptimes",
+                         RawLayout(os.path.join(root, "raw"), reader_options={"csv": {"header": False}}),
+                         os.path.join(root, "processed_headerless"))
+    assert store.read_table(spark, kept.table_path).count() == 4
