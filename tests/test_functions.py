@@ -28,3 +28,23 @@ def test_names_points_and_start(spark):
     assert rows[0].ts == dt.datetime(2010, 1, 2, 9, 8, 7)
     assert rows[1].ts is None and rows[2].ts is None
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_timing_text_round_trip(spark):
+    """Random durations written in the feed's three forms parse back exactly."""
+    import random
+    rnd = random.Random(5)
+    values, expected = [], []
+    for _ in range(400):
+        h, m, s, ms = rnd.randint(0, 3), rnd.randint(0, 59), rnd.randint(0, 59), rnd.randint(0, 999)
+        total = ((h * 60 + m) * 60 + s) * 1000 + ms
+        if h:
+            text = f"{h}:{m:02d}:{s:02d}.{ms:03d}"
+        elif m:
+            text = f"{m}:{s:02d}.{ms:03d}"
+        else:
+            text = f"{s}.{ms:03d}"
+        values.append((text,))
+        expected.append(total)
+    df = spark.createDataFrame(values, "t string")
+    assert [r[0] for r in df.select(timing_text_ms("t")).collect()] == expected
