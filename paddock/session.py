@@ -17,7 +17,8 @@ def build_session(app_name: str = "paddock", master: str | None = None,
     Scans split files into pieces of about partition_bytes, and adaptive
     execution coalesces shuffle output towards the same size and splits
     skewed join partitions, so tasks stay within executor memory whatever
-    the scale. shuffle_partitions is the starting number of shuffle
+    the scale. Checkpoint files the session made are removed once nothing
+    refers to them. shuffle_partitions is the starting number of shuffle
     partitions; set it to a few times the cluster's cores for large runs.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -30,6 +31,7 @@ def build_session(app_name: str = "paddock", master: str | None = None,
                .config("spark.sql.files.maxPartitionBytes", partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
