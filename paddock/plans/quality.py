@@ -76,20 +76,36 @@ def raw_feed_quality(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Per reference: child rows (repeats counted) whose non-NULL value
-    matches no parent key, and the number of such distinct values."""
-    frames = []
-    for child, col, parent, pcol in REFERENCES:
-        keys = (tables[parent].where(F.col(pcol).isNotNull())
-                .select(F.col(pcol).alias(col)).distinct())
-        orphans = (tables[child].where(F.col(col).isNotNull()).select(col)
-                   .join(keys, col, "left_anti"))
-        frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                  F.count_distinct(col).alias("orphan_values"))
-                      .select(F.lit(child).alias("child_table"),
-                              F.lit(col).alias("child_column"),
-                              F.lit(parent).alias("parent_table"),
-                              "orphan_rows", "orphan_values"))
-    return _union(frames)
+    matches no parent key, and the number of such distinct values.
+
+    Each child table is read once: its reference columns are stacked into
+    (child column, parent, value) rows, and one anti-join against every
+    parent's keys, tagged by parent, finds the orphans. References without
+    orphans report zeros.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    stacked = []
+    for child in dict.fromkeys(c for c, _, _, _ in REFERENCES):
+        refs = [(col, parent) for c, col, parent, _ in REFERENCES if c == child]
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
+                     F.col(col).alias("value")) for col, parent in refs]))
+        stacked.append(tables[child].select(pairs.alias("r")).select(
+            F.lit(child).alias("child_table"), "r.child_column", "r.parent_table", "r.value"))
+    values = _union(stacked).where(F.col("value").isNotNull())
+    parents = _union([tables[p].select(F.lit(p).alias("parent_table"), F.col(pcol).alias("value"))
+                      for p, pcol in dict.fromkeys((p, pc) for _, _, p, pc in REFERENCES)]
+                     ).where(F.col("value").isNotNull()).distinct()
+    orphans = (values.join(parents, ["parent_table", "value"], "left_anti")
+               .groupBy("child_table", "child_column", "parent_table")
+               .agg(F.count(F.lit(1)).alias("orphan_rows"),
+                    F.count_distinct("value").alias("orphan_values")))
+    listed = spark.createDataFrame([(c, col, p) for c, col, p, _ in REFERENCES],
+                                   "child_table string, child_column string, parent_table string")
+    return (listed.join(orphans, ["child_table", "child_column", "parent_table"], "left")
+            .select("child_table", "child_column", "parent_table",
+                    F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+                    F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values")))
 
 
 def delivery_diff(name: str, first: DataFrame, late: DataFrame, keys) -> DataFrame:
