@@ -90,7 +90,10 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
               .agg(F.min("position").alias("place")))
     a = placed.alias("a")
     b = placed.alias("b")
+    # Both sides keep the same columns (the season is the same for one
+    # race), so Spark computes `placed` once and reuses it for both sides.
     pairs = a.join(b, (F.col("a.raceId") == F.col("b.raceId"))
+                   & (F.col("a.race_year") == F.col("b.race_year"))
                    & (F.col("a.constructorId") == F.col("b.constructorId"))
                    & (F.col("a.driverId") < F.col("b.driverId")), "inner")
     return (pairs.groupBy(F.col("a.race_year").alias("race_year"),
