@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.time import as_utc
 from paddock.operators import store
 from paddock.operators.keyed import latest_per_key, one_row_per_key, split_null_keys, upsert
 from paddock.plans.entities import ALL, BY_NAME, Entity
@@ -61,10 +62,12 @@ def read_entity(spark: SparkSession, entity: Entity, layout: RawLayout,
 
 
 def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """The run's clock value, one per run, as an aware UTC time."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def stamp_value(entity: Entity, stamp: dt.datetime):
+    stamp = as_utc(stamp)
     if entity.stamp_type == "date":
         return F.lit(stamp.date())
     return F.lit(stamp).cast("timestamp")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import calculated_points, count_wins
+from paddock.functions.time import as_utc
 from paddock.operators.ranking import DESC, rank_by
 from paddock.operators.sizing import broadcast_if_small
 
@@ -52,7 +53,7 @@ def race_results(circuits: DataFrame, races: DataFrame, results: DataFrame,
               .join(people, "driver_id", "inner")
               .join(teams, "constructor_id", "inner"))
     return joined.select(*RACE_RESULTS_COLUMNS[:-1],
-                         F.lit(created).cast("timestamp").alias("created_date"))
+                         F.lit(as_utc(created)).cast("timestamp").alias("created_date"))
 
 
 def race_results_calculated(race_results: DataFrame, cutoff: int = 10) -> DataFrame:
