@@ -109,6 +109,10 @@ def dominant_drivers_by_decade(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.dominant_drivers_by_decade(calculated_frame(spark, raw_root))
 
 
+def uniform_scale_standings(spark: SparkSession, raw_root: str) -> DataFrame:
+    return marts.uniform_scale_standings(calculated_frame(spark, raw_root))
+
+
 def season_champions(spark: SparkSession, raw_root: str) -> DataFrame:
     fact = fact_frame(spark, raw_root)
     return marts.season_champions(marts.driver_standings(fact), marts.constructor_standings(fact))

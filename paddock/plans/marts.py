@@ -84,6 +84,19 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return _standings(race_results, ["race_year", "team"])
 
 
+def uniform_scale_standings(calculated: DataFrame) -> DataFrame:
+    """Season driver standings on the uniform scale of race_results_calculated
+    (10 for a win down to 1 for tenth), so seasons with different official
+    points systems compare on one scale. Ranked within the season by
+    calculated points, then wins; ties share a rank."""
+    totals = calculated.groupBy("race_year", "driver_name").agg(
+        F.sum("calculated_points").cast("bigint").alias("calculated_points"),
+        F.count(F.lit(1)).alias("top_ten_finishes"),
+        count_wins("position").alias("wins"))
+    return rank_by(totals, [("calculated_points", DESC), ("wins", DESC)],
+                   partition_by=["race_year"])
+
+
 def season_champions(driver_standing: DataFrame, constructor_standing: DataFrame) -> DataFrame:
     """Standings rows ranked first in their season; tied leaders all kept."""
     drivers = (driver_standing.where(F.col("rank") == 1)

@@ -213,3 +213,12 @@ SELECT *, CAST(rank() OVER (PARTITION BY decade ORDER BY average_points DESC) AS
 FROM g QUALIFY rank <= 3
 ORDER BY decade, rank, driver_name
 """
+
+UNIFORM_SCALE_STANDINGS = FACT_CTES + """
+SELECT race_year, driver_name, CAST(sum(calculated_points) AS BIGINT) AS calculated_points,
+       count(*) AS top_ten_finishes, count(*) FILTER (WHERE position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year
+                         ORDER BY sum(calculated_points) DESC NULLS LAST,
+                                  count(*) FILTER (WHERE position = 1) DESC) AS INTEGER) AS rank
+FROM calc GROUP BY race_year, driver_name
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("top_teams_by_season", jobs.top_teams_by_season, ref.TOP_TEAMS_BY_SEASON, True),
     ("dominant_drivers_by_decade", jobs.dominant_drivers_by_decade,
      ref.DOMINANT_DRIVERS_BY_DECADE, True),
+    ("uniform_scale_standings", jobs.uniform_scale_standings, ref.UNIFORM_SCALE_STANDINGS, False),
     ("transform_all", jobs.transform_all, ref.TRANSFORM_COUNTS, False),
     ("refresh_after_late_results", jobs.refresh_after_late_results,
      ref.REFRESHED_DRIVER_STANDINGS, False),
