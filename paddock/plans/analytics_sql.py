@@ -305,3 +305,10 @@ SELECT ra.year AS race_year, re.driverId AS driver_id, count(DISTINCT re.raceId)
        count(*) FILTER (WHERE re.position IS NULL) AS not_classified
 FROM re JOIN ra ON re.raceId = ra.raceId GROUP BY ra.year, re.driverId
 """
+
+LAP_TIME_TEXT_AUDIT = f"""
+WITH l AS (SELECT *, {_timing_ms('time')} AS parsed FROM ({_LAPS}))
+SELECT raceId AS race_id, count(*) AS laps, count(parsed) AS parsed_times,
+       count(*) FILTER (WHERE parsed <> milliseconds) AS mismatches
+FROM l GROUP BY raceId
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_wins, timing_text_ms
 from paddock.plans.careers import entries
-from paddock.plans.feed import STOP_KEY, distinct_keyed, races_by_id
+from paddock.plans.feed import LAP_KEY, STOP_KEY, distinct_keyed, races_by_id
 
 
 def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
@@ -41,6 +41,17 @@ def pit_stop_duration_audit(pit_stops: DataFrame) -> DataFrame:
         .select(F.col("raceId").alias("race_id"), "stops", "parsed_durations", "mismatches"))
 
 
+def lap_time_text_audit(lap_times: DataFrame) -> DataFrame:
+    """Per race: laps, laps whose time text parses, and parsed times that
+    disagree with the lap's milliseconds."""
+    laps = distinct_keyed(lap_times, LAP_KEY).withColumn("parsed", timing_text_ms("time"))
+    return (laps.groupBy("raceId").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.count("parsed").alias("parsed_times"),
+        F.count_if(F.col("parsed") != F.col("milliseconds")).alias("mismatches"))
+        .select(F.col("raceId").alias("race_id"), "laps", "parsed_times", "mismatches"))
+
+
 def driver_season_summary(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per season and driver: starts, wins, podiums, points, best finish and
     entries not classified."""

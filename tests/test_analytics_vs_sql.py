@@ -32,6 +32,7 @@ CASES = [
     ("late_delivery_diff", ref.LATE_DELIVERY_DIFF),
     ("qualifying_gap_to_pole", ref.QUALIFYING_GAP_TO_POLE),
     ("pit_stop_duration_audit", ref.PIT_STOP_DURATION_AUDIT),
+    ("lap_time_text_audit", ref.LAP_TIME_TEXT_AUDIT),
     ("driver_season_summary", ref.DRIVER_SEASON_SUMMARY),
 ]
 
