@@ -312,3 +312,14 @@ SELECT raceId AS race_id, count(*) AS laps, count(parsed) AS parsed_times,
        count(*) FILTER (WHERE parsed <> milliseconds) AS mismatches
 FROM l GROUP BY raceId
 """
+
+NEUTRALISED_LAPS = f"""
+WITH l AS ({_LAPS} AND milliseconds > 0),
+p AS (SELECT raceId, lap, count(*) AS drivers, median(milliseconds) AS median_ms
+      FROM l GROUP BY raceId, lap),
+r AS (SELECT raceId, median(milliseconds) AS race_median_ms FROM l GROUP BY raceId)
+SELECT p.raceId AS race_id, lap, drivers, median_ms, race_median_ms,
+       median_ms / race_median_ms AS pace_ratio
+FROM p JOIN r ON p.raceId = r.raceId
+WHERE median_ms >= 1.2 * race_median_ms
+"""

@@ -283,6 +283,10 @@ def pit_stop_duration_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return timing.pit_stop_duration_audit(raw_table(spark, raw_root, "pit_stops"))
 
 
+def neutralised_laps(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.neutralised_laps(raw_table(spark, raw_root, "lap_times"))
+
+
 def lap_time_text_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return timing.lap_time_text_audit(raw_table(spark, raw_root, "lap_times"))
 

@@ -161,3 +161,25 @@ def team_pit_stop_performance(pit_stops: DataFrame, results: DataFrame,
         F.min("milliseconds").alias("best_ms"))
         .select("race_year", F.col("constructorId").alias("constructor_id"), "stops",
                 "timed_stops", "mean_ms", "best_ms"))
+
+
+NEUTRALISED_RATIO = 1.2
+
+
+def neutralised_laps(lap_times: DataFrame, ratio: float = NEUTRALISED_RATIO) -> DataFrame:
+    """Laps run by the whole field well above the race's typical pace (safety
+    car or stoppage periods): the median lap time across drivers at that lap
+    is at least `ratio` times the median of all the race's timed laps.
+
+    Medians are exact per race and per lap; both groups are bounded by the
+    laps and drivers of one race.
+    """
+    laps = _laps(lap_times).where(F.col("milliseconds") > 0)
+    per_lap = laps.groupBy("raceId", "lap").agg(
+        F.count(F.lit(1)).alias("drivers"), F.median("milliseconds").alias("median_ms"))
+    per_race = laps.groupBy("raceId").agg(F.median("milliseconds").alias("race_median_ms"))
+    return (per_lap.join(per_race, "raceId")
+            .where(F.col("median_ms") >= F.lit(ratio) * F.col("race_median_ms"))
+            .select(F.col("raceId").alias("race_id"), "lap", "drivers", "median_ms",
+                    "race_median_ms",
+                    (F.col("median_ms") / F.col("race_median_ms")).alias("pace_ratio")))

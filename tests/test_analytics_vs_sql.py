@@ -33,6 +33,7 @@ CASES = [
     ("qualifying_gap_to_pole", ref.QUALIFYING_GAP_TO_POLE),
     ("pit_stop_duration_audit", ref.PIT_STOP_DURATION_AUDIT),
     ("lap_time_text_audit", ref.LAP_TIME_TEXT_AUDIT),
+    ("neutralised_laps", ref.NEUTRALISED_LAPS),
     ("driver_season_summary", ref.DRIVER_SEASON_SUMMARY),
 ]
 
