@@ -4,9 +4,12 @@
     python -m paddock transform --warehouse WH
     python -m paddock present   --warehouse WH
     python -m paddock run       --raw RAW --warehouse WH
+    python -m paddock stream    --entity laptimes --landing DIR --warehouse WH [--continuous]
 
 --raw-format parquet reads one Parquet table per raw table instead of the
-feed's CSV and JSON files.
+feed's CSV and JSON files. `stream` keeps a processed table current from raw
+files landing in a folder: by default it reads what has landed and stops;
+with --continuous it keeps running.
 """
 
 from __future__ import annotations
@@ -15,13 +18,18 @@ import argparse
 
 from paddock.plans import pipeline
 from paddock.plans.ingest import RawLayout, ingest_all, table_counts
-from paddock.plans.entities import ALL
+from paddock.plans.entities import ALL, BY_NAME
+from paddock.streaming.maintained import upsert_stream
+from paddock.streaming.sources import raw_stream
 from paddock.session import build_session
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="paddock")
-    parser.add_argument("layer", choices=["ingest", "transform", "present", "run"])
+    parser.add_argument("layer", choices=["ingest", "transform", "present", "run", "stream"])
+    parser.add_argument("--entity", default="laptimes")
+    parser.add_argument("--landing")
+    parser.add_argument("--continuous", action="store_true")
     parser.add_argument("--raw")
     parser.add_argument("--raw-format", default="files", choices=["files", "parquet"])
     parser.add_argument("--warehouse", required=True)
@@ -40,8 +48,15 @@ def main(argv=None) -> None:
         for name, df in pipeline.present_all(spark, f"{wh}/presentation").items():
             print(name)
             df.show(20, truncate=False)
-    else:
+    elif args.layer == "run":
         pipeline.run_all_layers(spark, layout, wh).show(truncate=False)
+    else:
+        entity = BY_NAME[args.entity]
+        stream = raw_stream(spark, args.landing, entity.raw_format, entity.schema)
+        query = upsert_stream(stream, entity, f"{wh}/processed", f"{wh}/quarantine",
+                              f"{wh}/checkpoints/{entity.name}",
+                              available_now=not args.continuous)
+        query.awaitTermination()
 
 
 if __name__ == "__main__":
