@@ -15,9 +15,15 @@ def any_null(keys: Sequence[str]) -> Column:
 
 
 def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key parts are all set, rejects with a NULL key part)."""
-    bad = any_null(keys)
-    return df.where(~bad), df.where(bad)
+    """(rows whose key parts are all set, rejects with a NULL key part).
+
+    The reject test counts the set key parts instead of testing IS NULL: an
+    IS NULL test is pushed into the JSON reader, which then drops a broken
+    record instead of returning it as an all-NULL row, and such a record is
+    a reject too. The count is not a filter a reader can take over.
+    """
+    set_parts = F.size(F.array_compact(F.array(*[F.col(k).cast("string") for k in keys])))
+    return df.where(~any_null(keys)), df.where(set_parts < len(keys))
 
 
 def _key_text(keys: Sequence[str]) -> Column:

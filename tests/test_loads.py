@@ -157,3 +157,18 @@ def test_headerless_csv_files(spark, root):
                          RawLayout(os.path.join(root, "raw"), reader_options={"csv": {"header": False}}),
                          os.path.join(root, "processed_headerless"))
     assert store.read_table(spark, kept.table_path).count() == 4
+
+
+def test_json_reader_edge_values(spark, root):
+    lines = ['{"resultId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "points": "2.5",'
+             ' "time": 26.890, "positionText": "1", "positionOrder": 1}',
+             '{"resultId": 2, "raceId": 1, "driverId": 2, "constructorId": 1, "points": 18,',
+             '{"resultId": 3, "raceId": 1, "driverId": 3, "constructorId": 1, "points": 12.5}']
+    write(root, "raw/results.json", "\n".join(lines) + "\n")
+    df, out = load(spark, root, "results")
+    rows = {r.result_id: r for r in df.collect()}
+    assert sorted(rows) == [1, 3]
+    assert rows[1].points is None and rows[1].time == "26.890"
+    assert rows[3].points == 12.5
+    rejects = spark.read.parquet(out.quarantine_path).collect()
+    assert len(rejects) == 1 and all(v is None for v in rejects[0])
