@@ -14,16 +14,22 @@ def any_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_null_keys(df: DataFrame, keys: Sequence[str],
+                    keep_broken_records: bool = True) -> tuple[DataFrame, DataFrame]:
     """(rows whose key parts are all set, rejects with a NULL key part).
 
-    The reject test counts the set key parts instead of testing IS NULL: an
-    IS NULL test is pushed into the JSON reader, which then drops a broken
-    record instead of returning it as an all-NULL row, and such a record is
-    a reject too. The count is not a filter a reader can take over.
+    An IS NULL test is pushed into the reader. The JSON reader then drops a
+    broken record instead of returning it as an all-NULL row, though such a
+    record is a reject too; so by default the reject test counts the set key
+    parts, which no reader can take over. Sources that keep broken records
+    (Parquet, CSV) pass keep_broken_records=False and keep the pushed test,
+    which lets Parquet skip row groups without NULL keys.
     """
+    good = df.where(~any_null(keys))
+    if not keep_broken_records:
+        return good, df.where(any_null(keys))
     set_parts = F.size(F.array_compact(F.array(*[F.col(k).cast("string") for k in keys])))
-    return df.where(~any_null(keys)), df.where(set_parts < len(keys))
+    return good, df.where(set_parts < len(keys))
 
 
 def _key_text(keys: Sequence[str]) -> Column:

@@ -80,15 +80,22 @@ def conform(df: DataFrame, entity: Entity, stamp: dt.datetime) -> DataFrame:
     return df.select(*cols, stamp_value(entity, stamp).alias(entity.stamp_column))
 
 
-def keyed_rows(raw_df: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+# Raw formats whose readers return broken records as rows of NULLs even
+# under a pushed NULL test; see operators.keyed.split_null_keys.
+KEEPS_BROKEN_RECORDS = (raw.PARQUET, raw.CSV)
+
+
+def keyed_rows(raw_df: DataFrame, entity: Entity,
+               raw_format: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(one raw row per non-NULL key, rejects). Fails on conflicting rows."""
-    good, rejects = split_null_keys(raw_df, entity.key)
+    good, rejects = split_null_keys(raw_df, entity.key,
+                                    keep_broken_records=raw_format not in KEEPS_BROKEN_RECORDS)
     return one_row_per_key(good, entity.key, label=entity.raw_table), rejects
 
 
 def processed_rows(raw_df: DataFrame, entity: Entity, stamp: dt.datetime) -> DataFrame:
     """The processed table a first load of raw_df produces, as a plan."""
-    unique, _ = keyed_rows(raw_df, entity)
+    unique, _ = keyed_rows(raw_df, entity, raw.PARQUET)
     return conform(unique, entity, stamp)
 
 
@@ -127,11 +134,12 @@ def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects
 
 def load_entity(spark: SparkSession, entity: Entity, raw_df: DataFrame, processed_root: str,
                 stamp: dt.datetime | None = None, quarantine_root: str | None = None,
-                database: str = PROCESSED_DB) -> LoadOutcome:
+                database: str = PROCESSED_DB, raw_format: str | None = None) -> LoadOutcome:
     """Create or upsert the processed table of one entity from a raw batch
-    holding at most one version of each key (exact repeats allowed)."""
+    holding at most one version of each key (exact repeats allowed).
+    raw_format names the source format when known (see keyed_rows)."""
     stamp = stamp or now_utc()
-    unique, rejects = keyed_rows(raw_df, entity)
+    unique, rejects = keyed_rows(raw_df, entity, raw_format)
     return _commit_batch(spark, entity, conform(unique, entity, stamp), rejects,
                          processed_root, quarantine_root, database)
 
@@ -155,7 +163,8 @@ def ingest_entity(spark: SparkSession, name: str, layout: RawLayout, processed_r
                   raw_table: str | None = None, database: str = PROCESSED_DB) -> LoadOutcome:
     entity = BY_NAME[name]
     df = read_entity(spark, entity, layout, raw_table)
-    return load_entity(spark, entity, df, processed_root, stamp, quarantine_root, database)
+    return load_entity(spark, entity, df, processed_root, stamp, quarantine_root, database,
+                       raw_format=layout.format(entity))
 
 
 def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,

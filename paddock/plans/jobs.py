@@ -131,7 +131,7 @@ def _load_fact_inputs(spark: SparkSession, raw_root: str, root: str, stamp) -> N
     layout = parquet_layout(raw_root)
     for e in pipeline.FACT_INPUTS:
         load_entity(spark, e, read_entity(spark, e, layout), f"{root}/processed", stamp,
-                    f"{root}/quarantine")
+                    f"{root}/quarantine", raw_format=layout.format(e))
 
 
 def transform_all(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -151,7 +151,8 @@ def refresh_after_late_results(spark: SparkSession, raw_root: str) -> DataFrame:
     _load_fact_inputs(spark, raw_root, root, stamp)
     layout = parquet_layout(raw_root)
     late = read_entity(spark, RESULTS, layout, raw_table="results_late")
-    load_entity(spark, RESULTS, late, f"{root}/processed", now_utc(), f"{root}/quarantine")
+    load_entity(spark, RESULTS, late, f"{root}/processed", now_utc(), f"{root}/quarantine",
+                raw_format=layout.format(RESULTS))
     pipeline.transform_all(spark, f"{root}/processed", f"{root}/presentation")
     return store.read_table(spark, f"{root}/presentation/driver_standing")
 
