@@ -66,14 +66,16 @@ def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     return df.select(*order) if order and sorted(order) == sorted(df.columns) else df
 
 
-def write_version(df: DataFrame, table_path: str, partition_by=None) -> str:
+def write_version(df: DataFrame, table_path: str, partition_by=None,
+                  slices: int | None = None) -> str:
     """Write df as the next version of the table and return its folder.
 
     The version becomes current only when Spark commits the write. Numbers
     are never reused, so an abandoned write stays apart from later ones.
     With partition_by, rows are first range-partitioned on the partition
     columns and a row hash, so each task writes few partitions and a very
-    large partition is written by several tasks.
+    large partition is written by several tasks; slices sets how many range
+    partitions (by default the session's shuffle partitions).
     """
     spark = df.sparkSession
     taken = _versions(spark, table_path)
@@ -81,8 +83,8 @@ def write_version(df: DataFrame, table_path: str, partition_by=None) -> str:
     path = f"{table_path.rstrip('/')}/v{number:08d}"
     _mark_owner(spark, path, df.columns)
     if partition_by:
-        df = df.repartitionByRange(*[F.col(c) for c in partition_by],
-                                   F.xxhash64(*df.columns))
+        order = [*[F.col(c) for c in partition_by], F.xxhash64(*df.columns)]
+        df = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
     # The owner marker already created the folder, so the write appends to it.
     writer = df.write.mode("append")
     if partition_by:
@@ -122,6 +124,19 @@ def _column_order(spark: SparkSession, path: str) -> list[str] | None:
     return json.loads(text).get("columns")
 
 
+def partition_columns(spark: SparkSession, version_path: str) -> list[str]:
+    """Partition columns of a version, from its folder names (col=value)."""
+    columns: list[str] = []
+    path = version_path
+    while True:
+        dirs = [e for e in fs.list_dir(spark, path) if e.is_dir]
+        named = [e for e in dirs if "=" in e.path.rstrip("/").rsplit("/", 1)[-1]]
+        if not named:
+            return columns
+        columns.append(named[0].path.rstrip("/").rsplit("/", 1)[-1].split("=", 1)[0])
+        path = named[0].path
+
+
 def is_store_version(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/{OWNER_MARKER}")
 

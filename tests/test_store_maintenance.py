@@ -58,3 +58,17 @@ def test_partitioned_versions_keep_order_and_catalog_rows(spark):
     assert store.read_table(spark, table).columns == ["season", "v"]
     assert spark.table("parts.facts").count() == 40
     assert sorted(r.v for r in store.read_table(spark, table).collect()) == list(range(40))
+
+
+def test_compacting_a_partitioned_table_keeps_partitions_and_order(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="paddock-part-"), "calc")
+    rows = spark.range(0, 3000, 1, 8).select((F.col("id") % 5).cast("int").alias("season"),
+                                             F.col("id").alias("v"))
+    store.write_version(rows, table, partition_by=["season"], slices=8)
+    before = maintenance.data_files(spark, store.current_version(spark, table))
+    outcome = maintenance.compact_table(spark, table)
+    assert outcome.new_version is not None and outcome.files_after < len(before)
+    assert store.partition_columns(spark, outcome.new_version) == ["season"]
+    after = store.read_table(spark, table)
+    assert after.columns == ["season", "v"]
+    assert sorted(tuple(r) for r in after.collect()) == sorted(tuple(r) for r in rows.collect())
