@@ -5,17 +5,20 @@
     python -m paddock present   --warehouse WH
     python -m paddock run       --raw RAW --warehouse WH
     python -m paddock stream    --entity laptimes --landing DIR --warehouse WH [--continuous]
+    python -m paddock maintain  --warehouse WH [--retain-hours 168]
 
 --raw-format parquet reads one Parquet table per raw table instead of the
 feed's CSV and JSON files. `stream` keeps a processed table current from raw
 files landing in a folder: by default it reads what has landed and stops;
-with --continuous it keeps running.
+with --continuous it keeps running. `maintain` compacts, then cleans up,
+every processed and presentation table of the warehouse.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from paddock.operators.maintenance import maintain_folder
 from paddock.plans import pipeline
 from paddock.plans.ingest import RawLayout, ingest_all, table_counts
 from paddock.plans.entities import ALL, BY_NAME
@@ -26,7 +29,9 @@ from paddock.session import build_session
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="paddock")
-    parser.add_argument("layer", choices=["ingest", "transform", "present", "run", "stream"])
+    parser.add_argument("layer", choices=["ingest", "transform", "present", "run", "stream",
+                                          "maintain"])
+    parser.add_argument("--retain-hours", type=float, default=168.0)
     parser.add_argument("--entity", default="laptimes")
     parser.add_argument("--landing")
     parser.add_argument("--continuous", action="store_true")
@@ -50,6 +55,9 @@ def main(argv=None) -> None:
             df.show(20, truncate=False)
     elif args.layer == "run":
         pipeline.run_all_layers(spark, layout, wh).show(truncate=False)
+    elif args.layer == "maintain":
+        for layer in ("processed", "presentation"):
+            maintain_folder(spark, f"{wh}/{layer}", args.retain_hours).show()
     else:
         entity = BY_NAME[args.entity]
         stream = raw_stream(spark, args.landing, entity.raw_format, entity.schema)

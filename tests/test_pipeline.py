@@ -89,3 +89,17 @@ def test_failing_load_stops_the_run(spark):
     assert store.current_version(spark, os.path.join(wh, "processed", "results")) is None
     with pytest.raises(Exception):
         ingest_all(spark, layout, os.path.join(root, "again"))
+
+
+def test_maintain_by_path_from_a_new_session(spark):
+    from paddock.operators.maintenance import maintain_folder
+    root = tempfile.mkdtemp(prefix="paddock-pipe-")
+    layout = stage(root)
+    processed = os.path.join(root, "wh", "processed")
+    ingest_all(spark, layout, processed)
+    ingest_all(spark, layout, processed)
+    counts = {r.table_name: r.row_count
+              for r in maintain_folder(spark.newSession(), processed, retain_hours=0).collect()}
+    assert counts == {"circuits": 1, "constructors": 1, "drivers": 2, "laptimes": 2,
+                      "pitstops": 1, "qualifying": 2, "races": 3, "results": 6}
+    assert all(len(store.all_versions(spark, os.path.join(processed, t))) == 1 for t in counts)
