@@ -323,3 +323,44 @@ SELECT p.raceId AS race_id, lap, drivers, median_ms, race_median_ms,
 FROM p JOIN r ON p.raceId = r.raceId
 WHERE median_ms >= 1.2 * race_median_ms
 """
+
+# Brute force: every driver's points after every race of the season.
+TITLE_DECIDED_AT = f"""
+WITH re AS ({_RESULTS}), ra AS ({_RACES}),
+e AS (SELECT ra.year AS race_year, ra.date AS race_date, ra.name AS race_name, re.raceId,
+             re.driverId, coalesce(CAST(re.points AS DOUBLE), 0) AS p
+      FROM re JOIN ra ON re.raceId = ra.raceId),
+cal AS (SELECT race_year, raceId, race_date, race_name, max(p) AS race_max,
+               row_number() OVER (PARTITION BY race_year ORDER BY race_date, raceId) AS seq
+        FROM e GROUP BY race_year, raceId, race_date, race_name),
+cal2 AS (SELECT c.*,
+           (SELECT coalesce(sum(c2.race_max), 0) FROM cal c2
+            WHERE c2.race_year = c.race_year AND c2.seq > c.seq) AS remaining,
+           (SELECT count(*) FROM cal c2 WHERE c2.race_year = c.race_year AND c2.seq > c.seq)
+             AS races_left
+         FROM cal c),
+pts AS (SELECT e.race_year, e.driverId, cal.seq, sum(e.p) AS p
+        FROM e JOIN cal ON e.raceId = cal.raceId GROUP BY e.race_year, e.driverId, cal.seq),
+tot AS (SELECT race_year, driverId, sum(p) AS total FROM pts GROUP BY race_year, driverId),
+champ AS (SELECT race_year, driverId AS champion, total FROM tot t
+          WHERE total = (SELECT max(total) FROM tot t2 WHERE t2.race_year = t.race_year)
+            AND (SELECT count(*) FROM tot t3 WHERE t3.race_year = t.race_year
+                 AND t3.total = t.total) = 1),
+standing AS (SELECT c.race_year, c.seq, d.driverId,
+                    (SELECT coalesce(sum(p), 0) FROM pts x WHERE x.race_year = c.race_year
+                     AND x.driverId = d.driverId AND x.seq <= c.seq) AS cum
+             FROM cal2 c JOIN (SELECT DISTINCT race_year, driverId FROM pts) d
+               ON c.race_year = d.race_year),
+grid AS (SELECT c.race_year, c.seq, c.raceId, c.race_name, c.races_left, c.remaining,
+                ch.champion, ch.total,
+                max(s.cum) FILTER (WHERE s.driverId = ch.champion) AS champion_points,
+                coalesce(max(s.cum) FILTER (WHERE s.driverId <> ch.champion), 0) AS rival_best
+         FROM cal2 c JOIN champ ch ON c.race_year = ch.race_year
+         JOIN standing s ON s.race_year = c.race_year AND s.seq = c.seq
+         GROUP BY ALL),
+decided AS (SELECT * FROM grid WHERE champion_points > rival_best + remaining)
+SELECT race_year, champion AS driver_id, total AS total_points, raceId AS race_id, race_name,
+       races_left, champion_points - rival_best AS lead
+FROM decided d
+WHERE seq = (SELECT min(seq) FROM decided d2 WHERE d2.race_year = d.race_year)
+"""

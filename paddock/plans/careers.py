@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_wins
+from paddock.operators.ranking import DESC, top_k_with_ties
 from paddock.plans.feed import (circuits_by_id, constructors_by_id, distinct_keyed,
                                 drivers_by_id, races_by_id)
 
@@ -161,3 +162,57 @@ def qualifying_to_finish_gain(qualifying: DataFrame, results: DataFrame) -> Data
                     "qualifying_position", "finish_position",
                     (F.col("qualifying_position") - F.col("finish_position"))
                     .alias("places_gained")))
+
+
+def title_decided_at(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season with a single champion (most official points), the race
+    after which no rival could still catch the champion.
+
+    Races of a season are those with entries, ordered by date then race id;
+    a race can award at most its largest single-entry points, and the title
+    is decided after race r when the champion's points so far exceed every
+    rival's points so far plus the most the remaining races can award. Each
+    driver's total only grows, so the best rival total after r is a running
+    maximum of per-race maxima; every window spans one season's races or one
+    driver's season.
+    """
+    season = races_by_id(races).select("raceId", "race_year", "race_date", "race_name")
+    e = (entries(results).join(season, "raceId", "inner")
+         .withColumn("p", F.coalesce(F.col("points").cast("double"), F.lit(0.0))))
+    in_season = Window.partitionBy("race_year").orderBy("race_date", "raceId")
+    after = in_season.rowsBetween(1, Window.unboundedFollowing)
+    calendar = (e.groupBy("race_year", "raceId", "race_date", "race_name")
+                .agg(F.max("p").alias("race_max"))
+                .withColumn("seq", F.row_number().over(in_season))
+                .withColumn("remaining", F.coalesce(F.sum("race_max").over(after), F.lit(0.0)))
+                .withColumn("races_left", F.count(F.lit(1)).over(after)))
+    per_race = (e.groupBy("race_year", "driverId", "raceId").agg(F.sum("p").alias("p"))
+                .join(calendar.select("raceId", "seq"), "raceId"))
+    running = Window.partitionBy("race_year", "driverId").orderBy("seq") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_race.withColumn("cum", F.sum("p").over(running))
+    totals = per_race.groupBy("race_year", "driverId").agg(F.sum("p").alias("total"))
+    leaders = top_k_with_ties(totals, [("total", DESC)], 1, partition_by=["race_year"])
+    champions = (leaders.join(leaders.groupBy("race_year").agg(F.count(F.lit(1)).alias("n")),
+                              "race_year")
+                 .where(F.col("n") == 1)
+                 .select("race_year", F.col("driverId").alias("champion"), "total"))
+    tagged = cum.join(champions, "race_year")
+    rivals = (tagged.where(F.col("driverId") != F.col("champion"))
+              .groupBy("race_year", "seq").agg(F.max("cum").alias("rival_at")))
+    champ = (tagged.where(F.col("driverId") == F.col("champion"))
+             .select("race_year", "seq", F.col("cum").alias("champion_at")))
+    so_far = Window.partitionBy("race_year").orderBy("seq") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = (calendar.join(champions, "race_year")
+            .join(rivals, ["race_year", "seq"], "left")
+            .join(champ, ["race_year", "seq"], "left")
+            .withColumn("rival_best", F.coalesce(F.max("rival_at").over(so_far), F.lit(0.0)))
+            .withColumn("champion_points", F.coalesce(F.max("champion_at").over(so_far),
+                                                      F.lit(0.0))))
+    decided = grid.where(F.col("champion_points") > F.col("rival_best") + F.col("remaining"))
+    first = decided.groupBy("race_year").agg(F.min("seq").alias("seq"))
+    return decided.join(first, ["race_year", "seq"]).select(
+        "race_year", F.col("champion").alias("driver_id"), F.col("total").alias("total_points"),
+        F.col("raceId").alias("race_id"), "race_name", "races_left",
+        (F.col("champion_points") - F.col("rival_best")).alias("lead"))

@@ -288,6 +288,11 @@ def neutralised_laps(spark: SparkSession, raw_root: str) -> DataFrame:
     return laps.neutralised_laps(raw_table(spark, raw_root, "lap_times"))
 
 
+def title_decided_at(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.title_decided_at(raw_table(spark, raw_root, "results"),
+                                    raw_table(spark, raw_root, "races"))
+
+
 def lap_time_text_audit(spark: SparkSession, raw_root: str) -> DataFrame:
     return timing.lap_time_text_audit(raw_table(spark, raw_root, "lap_times"))
 

@@ -34,6 +34,7 @@ CASES = [
     ("pit_stop_duration_audit", ref.PIT_STOP_DURATION_AUDIT),
     ("lap_time_text_audit", ref.LAP_TIME_TEXT_AUDIT),
     ("neutralised_laps", ref.NEUTRALISED_LAPS),
+    ("title_decided_at", ref.TITLE_DECIDED_AT),
     ("driver_season_summary", ref.DRIVER_SEASON_SUMMARY),
 ]
 
