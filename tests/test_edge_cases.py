@@ -3,6 +3,7 @@
 All names and rows are invented for the test.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -67,3 +68,25 @@ def test_short_and_long_csv_rows(spark):
     rows = {r.circuit_id: r for r in store.read_table(spark, out.table_path).collect()}
     assert rows[1].location is None and rows[1].url is None
     assert rows[2].url == "http://x"
+
+
+def test_title_decided_with_a_race_to_spare(spark):
+    from paddock.plans.careers import title_decided_at
+    races = spark.createDataFrame(
+        [(r, 2015, r, 1, f"R{r}", dt.date(2015, r, 1), "14:00:00", "u") for r in (1, 2, 3, 4)]
+        + [(9, 2016, 1, 1, "S1", dt.date(2016, 1, 1), "14:00:00", "u")],
+        "raceId bigint, year int, round int, circuitId bigint, name string, date date, "
+        "time string, url string")
+    # Driver 1 wins the first three races; driver 2 is second each time and
+    # wins the last. 2016 ends level on points, so it has no single champion.
+    core = [(1, 1, 10.0), (1, 2, 6.0), (2, 1, 10.0), (2, 2, 6.0), (3, 1, 10.0), (3, 2, 6.0),
+            (4, 2, 10.0), (9, 1, 5.0), (9, 2, 5.0)]
+    results = spark.createDataFrame(
+        [(i, race, drv, 1, None, None, None, None, None, pts, None, None, None, None, None,
+          None, None, None) for i, (race, drv, pts) in enumerate(core, start=1)],
+        "resultId bigint, raceId bigint, driverId bigint, constructorId bigint, number int, "
+        "grid int, position int, positionText string, positionOrder int, points float, "
+        "laps int, time string, milliseconds int, fastestLap int, rank int, "
+        "fastestLapTime string, fastestLapSpeed float, statusId string")
+    rows = [tuple(r) for r in title_decided_at(results, races).collect()]
+    assert rows == [(2015, 1, 30.0, 3, "R3", 1, 12.0)]
