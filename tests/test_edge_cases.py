@@ -90,3 +90,19 @@ def test_title_decided_with_a_race_to_spare(spark):
         "fastestLapTime string, fastestLapSpeed float, statusId string")
     rows = [tuple(r) for r in title_decided_at(results, races).collect()]
     assert rows == [(2015, 1, 30.0, 3, "R3", 1, 12.0)]
+
+
+def test_neutralised_lap_found_and_odd_laps_ignored(spark):
+    from paddock.plans.laps import neutralised_laps
+    rows = []
+    for driver in (1, 2, 3):
+        for lap in (1, 2, 3, 4):
+            ms = 130000 if lap == 3 else 90000 + driver * 100
+            rows.append((5, driver, lap, driver, "x", ms))
+    # An untimed lap, a zero time, and one driver's lone slow lap.
+    rows += [(5, 4, 1, 4, "x", None), (5, 4, 2, 4, "x", 0), (5, 1, 5, 1, "x", 400000),
+             (5, 2, 5, 2, "x", 90500), (5, 3, 5, 3, "x", 90600)]
+    laps = spark.createDataFrame(rows, "raceId bigint, driverId bigint, lap int, position int, "
+                                       "time string, milliseconds int")
+    got = [(r.race_id, r.lap, r.drivers) for r in neutralised_laps(laps).collect()]
+    assert got == [(5, 3, 3)]
