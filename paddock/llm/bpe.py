@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from paddock.llm.text import Block, column_function, per_block
 
 WORDS_PER_CALL = 20_000
-MOST_WORDS = 600_000
+MOST_WORDS = 1_000_000
 SEPARATOR = "|"
 
 
@@ -86,12 +86,14 @@ class WordTokenizer:
             [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)),
              pa.py_buffer(letters)]).dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
+        found = list(map(self.known.get, distinct))
+        new = [w for w, ids in zip(distinct, found) if ids is None]
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = distinct
-        self._learn(new)
-        found = [self.known[w] for w in distinct]
+        if new:
+            self._learn(new)
+            found = list(map(self.known.__getitem__, distinct))
         length = np.fromiter(map(len, found), np.int64, len(found)) // 4
         first = np.cumsum(length) - length
         code = words.indices.to_numpy(zero_copy_only=False)

@@ -27,7 +27,8 @@ class BitVector:
 
 
 class FmIndex:
-    """Finds patterns of at most longest words; words are numbers from 0."""
+    """Finds patterns of at most longest words. Words are numbers from 0; the
+    sequence must end with one that no pattern holds."""
 
     def __init__(self, sequence: np.ndarray, longest: int):
         order = sequence.astype(np.int64)

@@ -46,8 +46,8 @@ class Passages:
 
     def runs(self, key: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First window and number of windows of every run with one key in one text."""
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (self.row[1:len(key)] != self.row[:len(key) - 1]) | ~wanted[:-1]
+        new, row = np.ones(len(key), bool), self.row[:len(key)]
+        new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1]) | ~wanted[:-1]
         begin = np.flatnonzero(new & wanted)
         last = np.ones(len(key), bool)
         last[:-1] = new[1:] | ~wanted[1:]
