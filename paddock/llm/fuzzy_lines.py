@@ -22,8 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.components import SMALL, smallest_linked
 from paddock.llm.fingerprints import CELLS, COUNTER
-from paddock.operators.graph import connected_components
 from paddock.operators.sizing import broadcast_if_small
 from paddock.session import scratch_root
 
@@ -62,7 +62,10 @@ def block(simhash: Column, k: Column | int) -> Column:
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edits: int) -> DataFrame | None:
-    """Links (a, b) between places of different lines that pass the edit distance."""
+    """Links (a, b) between places of different lines that pass the edit distance.
+
+    The pairs are few but take long to compare, so they are dealt out evenly.
+    """
     buckets = lines.select("place", "simhash", F.explode(F.array(*[
         F.xxhash64(F.lit(k), block(F.col("simhash"), k), "low", "high") for k in range(BLOCKS)])).alias("bucket"))
     links = None
@@ -78,6 +81,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
         found = (star.select("a", "b").distinct()
                  .join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a")
                  .where(F.abs(F.char_length("x") - F.char_length("y")) <= allowed)
+                 .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
                  .where(F.levenshtein("x", "y", most_edits).between(F.lit(0), allowed))
                  .select("a", "b").checkpoint())
         links = found if links is None else links.union(found)
@@ -89,7 +93,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
 def texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """place and normalised text of the lines at places."""
     wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.at").alias("ats")).checkpoint()
-    return (docs.join(broadcast_if_small(wanted, 200_000), "doc_id")
+    return (docs.join(broadcast_if_small(wanted, SMALL), "doc_id")
             .select("doc_id", F.explode("ats").alias("at"), F.split("text", "\n").alias("lines"))
             .select(F.struct("doc_id", "at").alias("place"), normalised(F.col("lines")[F.col("at")]).alias("norm"))
             .checkpoint())
@@ -104,8 +108,7 @@ def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edit
     links = similar_lines(docs, lines, similarity, most_edits)
     stays = lines.select("p", "q", "rows", "place", F.col("place").alias("stays"))
     if links is not None:
-        members = links.select(F.col("b").alias("v"), F.col("a").alias("g")).union(links.select("a", "a")).distinct()
-        groups = connected_components(members.select("v"), members).toDF("place", "group")
+        groups = smallest_linked(links).toDF("place", "group")
         stays = stays.join(groups, "place", "left").withColumn("stays", F.coalesce("group", "stays"))
     repeated = stays.where("rows > 1 or place != stays").select("p", "q", "stays")
     return (every.select("place", "p", "q").join(repeated, ["p", "q"]).where("place != stays")
@@ -113,7 +116,7 @@ def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edit
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8,
-                        most_edits: int = 50) -> DataFrame:
+                        most_edits: int = 20) -> DataFrame:
     """docs with repeated lines taken out of text, plus n_lines and n_removed.
 
     Two lines are alike if, normalised, at most most_edits edits and at most

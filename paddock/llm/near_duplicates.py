@@ -10,7 +10,7 @@ bucket.
 Documents with equal sets are treated as one. In each bucket every document is
 compared only with the smallest, so pairs grow with the documents and not with
 the square of a bucket. Documents that turn out different from it go on to
-buckets of their own, narrowed by one more band each time, until none is left.
+buckets of their own, narrowed by two more bands each time, until none is left.
 Each pair is confirmed on full sets before it counts.
 """
 
@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.components import SMALL, smallest_linked
 from paddock.llm.text import BASE, LOWER_CODES, Block, column_function, mix, per_block, windows
-from paddock.operators.graph import connected_components
+from paddock.operators.sizing import broadcast_if_small
 from paddock.session import scratch_root
 
 WIDTH = 5
@@ -131,8 +132,8 @@ def shared_shingles(a: Column, b: Column) -> Column:
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap by at least percent of their union."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
+    sets = (docs.select("doc_id", "text").join(broadcast_if_small(wanted, SMALL), "doc_id", "left_semi")
             .select("doc_id", shingles_of(F.col("text")).alias("shingles")).checkpoint())
     both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
             .select("a", "b", shared_shingles(F.col("set_a"), F.col("set_b")).alias("both"),
@@ -160,8 +161,8 @@ def similar_pairs(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFra
         links = found if links is None else links.union(found)
         apart = star.join(found.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left_anti")
         buckets = (apart.select("doc_id", "n", "bucket").join(sketches.select("doc_id", "bands"), "doc_id")
-                   .select("doc_id", "n", F.xxhash64("bucket", F.col("bands")[
-                       F.pmod(F.col("bucket") + step, F.lit(BANDS)).cast("int")]).alias("bucket")))
+                   .select("doc_id", "n", F.xxhash64("bucket", *[F.col("bands")[F.pmod(
+                       F.col("bucket") % BANDS + 2 * step + k, F.lit(BANDS)).cast("int")] for k in range(2)]).alias("bucket")))
     return links
 
 
@@ -185,7 +186,5 @@ def group_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("first"))
     if links is None:
         return grouped.withColumnRenamed("first", "component_id")
-    members = links.select(F.col("b").alias("v"), F.col("a").alias("g")).union(links.select("a", "a")).distinct()
-    components = connected_components(members.select("v"), members)
-    return (grouped.join(components.withColumnRenamed("v", "first"), "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    return (grouped.join(smallest_linked(links).withColumnRenamed("item", "first"), "first", "left")
+            .select("doc_id", "n_shingles", F.coalesce("root", "first").alias("component_id")))

@@ -99,3 +99,11 @@ def test_edited_copies_are_nearer_than_neighbours(documents, prose):
     assert rows[14].n_chars == 7 and rows[13].near_edited == 1.0
     assert len(fingerprints.compare_with_edits(documents(["only"])).collect()) == 1
     assert fingerprints.compare_with_edits(documents([])).count() == 0
+
+
+def test_groups_of_links(spark):
+    from paddock.llm.components import smallest_linked
+    links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (50, 61), (55, 61), (52, 55)] + [(70, i) for i in range(71, 90)]
+    found = {r.item: r.root for r in smallest_linked(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {**{i: 1 for i in range(2, 41)}, **dict.fromkeys([52, 55, 60, 61], 50),
+                     **{i: 70 for i in range(71, 90)}}
