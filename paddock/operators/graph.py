@@ -89,6 +89,8 @@ def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,
     placed_w = placed.join(out_weight, "v").checkpoint(eager=True)
     vertices = out_weight.select("v", "w").checkpoint(eager=True)
     n = vertices.count()
+    if not n:
+        return vertices.select("v", F.lit(0.0).alias("score"))
     scores = vertices.select("v", F.lit(1.0 / n).alias("score"))
     # Score held by drivers with no one ahead; at the start, their share.
     dangling = vertices.where(F.col("w") == 0).count() / n
@@ -113,8 +115,8 @@ def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,
         previous = new
         scores = new.select("v", "score")
         if delta < tolerance:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores still changed by {delta} after {max_iterations} iterations")
 
 
 def _range_window(partition, order, lower, upper):

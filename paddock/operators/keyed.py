@@ -38,21 +38,25 @@ def _key_text(keys: Sequence[str]) -> Column:
         for k in keys])
 
 
+def _extremes(columns: Sequence[str]) -> list[Column]:
+    return [F.min(F.struct(*columns)).alias("_least"), F.max(F.struct(*columns)).alias("_most")]
+
+
 def one_row_per_key(df: DataFrame, keys: Sequence[str], label: str = "batch") -> DataFrame:
     """Drop exact repeats and fail the job when a key carries two different rows.
 
-    One shuffle on the key: the distinct versions of each key are collected
-    with map-side combining, so a key repeated many times costs one row per
-    map task. The check is part of the plan; whatever writes the result
-    fails before it commits.
+    One shuffle on the key: its rows are equal if the smallest equals the
+    largest, so a key takes the memory of two rows however many it carries.
+    The check is part of the plan; whatever writes the result fails before it
+    commits.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates()
-    grouped = df.groupBy(*keys).agg(F.collect_set(F.struct(*others)).alias("_versions"))
+    grouped = df.groupBy(*keys).agg(*_extremes(others))
     error = F.raise_error(F.concat(F.lit(f"{label}: key carried by different rows: "),
                                    _key_text(keys)))
-    row = F.when(F.size("_versions") == 1, F.col("_versions")[0]).otherwise(error)
+    row = F.when(F.col("_least").eqNullSafe(F.col("_most")), F.col("_least")).otherwise(error)
     return (grouped.select(*keys, row.alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
             .select(*df.columns))
@@ -76,16 +80,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     `order` names columns that rank deliveries (later is larger). Exact
     repeats count once; two different rows of one key in the same delivery
-    fail the job. One shuffle on the key with map-side combining.
+    fail the job. Rows are first reduced to the smallest and largest of each
+    delivery, so no key gathers all its versions in one place.
     """
     others = [c for c in df.columns if c not in keys and c not in order]
-    versions = F.collect_set(F.struct(F.struct(*order).alias("o"),
-                                      F.struct(*others).alias("r"))).alias("_versions")
-    grouped = df.groupBy(*keys).agg(versions)
-    newest = F.array_max(F.transform("_versions", lambda v: v["o"]))
-    top = F.filter("_versions", lambda v: v["o"] == newest)
+    deliveries = df.groupBy(*keys, *order).agg(*_extremes(others))
+    grouped = deliveries.groupBy(*keys).agg(
+        F.max(F.struct(F.struct(*order).alias("o"), "_least", "_most")).alias("_top"))
     error = F.raise_error(F.concat(F.lit(f"{label}: key carried by different rows "
                                          "in one delivery: "), _key_text(keys)))
-    row = F.when(F.size(top) == 1, top[0]["r"]).otherwise(error)
+    row = F.when(F.col("_top._least").eqNullSafe(F.col("_top._most")), F.col("_top._least")).otherwise(error)
     return (grouped.select(*keys, row.alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))

@@ -4,8 +4,9 @@ A table is a folder of numbered version folders (v00000001, v00000002, ...).
 Every write creates the next version in full; the newest version that holds
 Spark's _SUCCESS marker is the current one. A write that stops part-way
 leaves a version without the marker, which readers never see, so a table is
-always readable at its old or its new state. The catalog name of a table is
-pointed at its current version after each commit.
+always readable at its old or its new state. Each version keeps its schema, so
+an empty one can be read too. A table remembers the catalog names it was
+registered under; maintenance points them at the version it leaves behind.
 
 This assumes one writer per table at a time, as batch loads have. Each
 upsert rewrites the table: one distributed pass, no transaction log.
@@ -15,15 +16,18 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.sources import fs
 
 VERSION_RE = re.compile(r"^v(\d{8})$")
 COMMIT_MARKER = "_SUCCESS"
 OWNER_MARKER = "_paddock_version"
+NAMES_FILE = "_paddock_names"
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
@@ -60,9 +64,17 @@ def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     path = current_version(spark, table_path)
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path)
-    order = _column_order(spark, path)
+    return read_version(spark, path, schema)
+
+
+def read_version(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Rows of one version under the schema it was written with."""
+    written = _description(spark, path)
+    stored = StructType.fromJson(written["schema"]) if "schema" in written else None
+    if schema is None and stored is None:
+        return spark.read.parquet(path)
+    df = spark.read.schema(schema or stored).parquet(path)
+    order = written.get("columns")
     return df.select(*order) if order and sorted(order) == sorted(df.columns) else df
 
 
@@ -81,7 +93,7 @@ def write_version(df: DataFrame, table_path: str, partition_by=None,
     taken = _versions(spark, table_path)
     number = (taken[-1][0] + 1) if taken else 1
     path = f"{table_path.rstrip('/')}/v{number:08d}"
-    _mark_owner(spark, path, df.columns)
+    _mark_owner(spark, path, df.schema, partition_by)
     if partition_by:
         order = [*[F.col(c) for c in partition_by], F.xxhash64(*df.columns)]
         df = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
@@ -93,35 +105,19 @@ def write_version(df: DataFrame, table_path: str, partition_by=None,
     return path
 
 
-def _mark_owner(spark: SparkSession, path: str, columns) -> None:
+def _mark_owner(spark: SparkSession, path: str, schema: StructType, partition_by) -> None:
     """Create the version folder with a marker naming it a store version, so
     that clean-up only ever removes folders this store made. The marker
-    holds the column order of the table."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/{OWNER_MARKER}")
-    fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fsys.exists(p.getParent()):
+    holds the schema, column order and partition columns of the version."""
+    if fs.exists(spark, path):
         raise FileExistsError(path)
-    out = fsys.create(p, False)
-    out.write(bytearray(json.dumps({"columns": list(columns)}).encode("utf-8")))
-    out.close()
-
-
-def _column_order(spark: SparkSession, path: str) -> list[str] | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/{OWNER_MARKER}")
-    fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fsys.exists(p):
-        return None
-    stream = fsys.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = reader.readLine()
-    finally:
-        stream.close()
-    if not text:
-        return None
-    return json.loads(text).get("columns")
+    fs.write_text(spark, f"{path}/{OWNER_MARKER}", json.dumps({
+        "columns": schema.names, "schema": schema.jsonValue(), "partition_by": list(partition_by or [])}))
+
+
+def _description(spark: SparkSession, path: str) -> dict:
+    text = fs.read_text(spark, f"{path}/{OWNER_MARKER}")
+    return json.loads(text) if text else {}
 
 
 def partition_columns(spark: SparkSession, version_path: str) -> list[str]:
@@ -146,16 +142,58 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
-    """Point the catalog name database.name at a committed version folder."""
+    """Point the catalog name database.name at a committed version folder.
+
+    The name is created anew: a name that is merely moved keeps the partitions
+    of the old version that the new one lacks. Stored files stay as they are.
+    """
+    _point_name(spark, database, name, path)
+    table_path = path.rstrip("/").rsplit("/", 1)[0]
+    names = _names(spark, table_path)
+    if [database, name] not in names:
+        fs.write_text(spark, f"{table_path}/{NAMES_FILE}", json.dumps([*names, [database, name]]))
+
+
+def _point_name(spark: SparkSession, database: str, name: str, path: str) -> None:
     qualified = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
-        # The catalog tracks partitions: list those of the new version.
+    parts = partition_columns(spark, path) or _description(spark, path).get("partition_by", [])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read_version(spark, path).schema)
+    partitioned = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+    if parts:
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {qualified}")
+
+
+def _names(spark: SparkSession, table_path: str) -> list[list[str]]:
+    return json.loads(fs.read_text(spark, f"{table_path.rstrip('/')}/{NAMES_FILE}") or "[]")
+
+
+def refresh_names(spark: SparkSession, table_path: str) -> None:
+    """Point every name of the table that this catalog knows at its current version."""
+    current = current_version(spark, table_path)
+    for database, name in _names(spark, table_path):
+        if current and spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{name}"):
+            _point_name(spark, database, name, current)
+
+
+def register_warehouse(spark: SparkSession, root: str, layers=("processed", "presentation")) -> DataFrame:
+    """Make every table stored under root readable by name, as <layer>.<table>,
+    in a session that may know none of them; one row per table with its rows
+    (database_name, table_name, row_count). Stored rows are not touched."""
+    counts = []
+    for layer in layers:
+        for entry in fs.list_dir(spark, f"{root.rstrip('/')}/{layer}"):
+            version = current_version(spark, entry.path) if entry.is_dir else None
+            if version:
+                name = entry.path.rstrip("/").rsplit("/", 1)[-1]
+                ensure_database(spark, layer, f"{root.rstrip('/')}/{layer}")
+                register_table(spark, layer, name, version)
+                counts.append(spark.table(f"`{layer}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
+                              .select(F.lit(layer).alias("database_name"), F.lit(name).alias("table_name"), "row_count"))
+    if not counts:
+        return spark.createDataFrame([], "database_name string, table_name string, row_count bigint")
+    return reduce(DataFrame.unionByName, counts)
 
 
 def publish(df: DataFrame, table_path: str, database: str | None = None,

@@ -330,9 +330,11 @@ WITH re AS ({_RESULTS}), ra AS ({_RACES}),
 e AS (SELECT ra.year AS race_year, ra.date AS race_date, ra.name AS race_name, re.raceId,
              re.driverId, coalesce(CAST(re.points AS DOUBLE), 0) AS p
       FROM re JOIN ra ON re.raceId = ra.raceId),
+scored AS (SELECT race_year, raceId, race_date, race_name, driverId, sum(p) AS p
+           FROM e GROUP BY ALL),
 cal AS (SELECT race_year, raceId, race_date, race_name, max(p) AS race_max,
                row_number() OVER (PARTITION BY race_year ORDER BY race_date, raceId) AS seq
-        FROM e GROUP BY race_year, raceId, race_date, race_name),
+        FROM scored GROUP BY race_year, raceId, race_date, race_name),
 cal2 AS (SELECT c.*,
            (SELECT coalesce(sum(c2.race_max), 0) FROM cal c2
             WHERE c2.race_year = c.race_year AND c2.seq > c.seq) AS remaining,

@@ -169,7 +169,8 @@ def title_decided_at(results: DataFrame, races: DataFrame) -> DataFrame:
     after which no rival could still catch the champion.
 
     Races of a season are those with entries, ordered by date then race id;
-    a race can award at most its largest single-entry points, and the title
+    a race can award a driver at most what its best driver scored there, over
+    all entries of that driver, and the title
     is decided after race r when the champion's points so far exceed every
     rival's points so far plus the most the remaining races can award. Each
     driver's total only grows, so the best rival total after r is a running
@@ -181,12 +182,13 @@ def title_decided_at(results: DataFrame, races: DataFrame) -> DataFrame:
          .withColumn("p", F.coalesce(F.col("points").cast("double"), F.lit(0.0))))
     in_season = Window.partitionBy("race_year").orderBy("race_date", "raceId")
     after = in_season.rowsBetween(1, Window.unboundedFollowing)
-    calendar = (e.groupBy("race_year", "raceId", "race_date", "race_name")
+    scored = e.groupBy("race_year", "raceId", "race_date", "race_name", "driverId").agg(F.sum("p").alias("p"))
+    calendar = (scored.groupBy("race_year", "raceId", "race_date", "race_name")
                 .agg(F.max("p").alias("race_max"))
                 .withColumn("seq", F.row_number().over(in_season))
                 .withColumn("remaining", F.coalesce(F.sum("race_max").over(after), F.lit(0.0)))
                 .withColumn("races_left", F.count(F.lit(1)).over(after)))
-    per_race = (e.groupBy("race_year", "driverId", "raceId").agg(F.sum("p").alias("p"))
+    per_race = (scored.select("race_year", "driverId", "raceId", "p")
                 .join(calendar.select("raceId", "seq"), "raceId"))
     running = Window.partitionBy("race_year", "driverId").orderBy("seq") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,6 +11,7 @@ whole write succeeds, so a failed load leaves the table as it was.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -109,14 +110,15 @@ class LoadOutcome:
 
 def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects: DataFrame,
                   processed_root: str, quarantine_root: str | None,
-                  database: str) -> LoadOutcome:
+                  database: str, load_id: str | None = None) -> LoadOutcome:
     """Write rejects, then create or upsert the processed table (each file
     sorted by key) and point its name at the new version. The existing table is found by its path, not by
     the catalog, so a load from a new session merges instead of
     overwriting."""
     quarantine_path = None
     if quarantine_root:
-        quarantine_path = store.write_version(rejects, f"{quarantine_root}/{entity.name}")
+        quarantine_path = _keep_rejects(spark, rejects, f"{quarantine_root}/{entity.name}",
+                                        load_id or uuid.uuid4().hex)
     table_path = f"{processed_root.rstrip('/')}/{entity.name}"
     current = store.current_version(spark, table_path)
     if current is None:
@@ -132,6 +134,16 @@ def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects
     return LoadOutcome(entity.name, table_path, version, quarantine_path)
 
 
+def _keep_rejects(spark: SparkSession, rejects: DataFrame, path: str, load_id: str) -> str:
+    """Add the rejects of a load to those of earlier loads. A load that is
+    repeated under its id replaces what it added before."""
+    rejects = rejects.withColumn("load_id", F.lit(load_id))
+    if store.table_exists(spark, path):
+        earlier = store.read_table(spark, path).where(F.col("load_id") != load_id)
+        rejects = earlier.unionByName(rejects, allowMissingColumns=True)
+    return store.write_version(rejects, path)
+
+
 def load_entity(spark: SparkSession, entity: Entity, raw_df: DataFrame, processed_root: str,
                 stamp: dt.datetime | None = None, quarantine_root: str | None = None,
                 database: str = PROCESSED_DB, raw_format: str | None = None) -> LoadOutcome:
@@ -148,14 +160,14 @@ def load_latest_deliveries(spark: SparkSession, entity: Entity, raw_df: DataFram
                            order: list[str], processed_root: str,
                            stamp: dt.datetime | None = None,
                            quarantine_root: str | None = None,
-                           database: str = PROCESSED_DB) -> LoadOutcome:
+                           database: str = PROCESSED_DB, load_id: str | None = None) -> LoadOutcome:
     """Upsert rows that may hold several deliveries of one key (a stream's
     micro-batch); per key the latest delivery by `order` wins."""
     stamp = stamp or now_utc()
     good, rejects = split_null_keys(raw_df, entity.key)
     unique = latest_per_key(good, entity.key, order, label=entity.raw_table)
     return _commit_batch(spark, entity, conform(unique, entity, stamp), rejects.drop(*order),
-                         processed_root, quarantine_root, database)
+                         processed_root, quarantine_root, database, load_id)
 
 
 def ingest_entity(spark: SparkSession, name: str, layout: RawLayout, processed_root: str,

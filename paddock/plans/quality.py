@@ -79,8 +79,9 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     matches no parent key, and the number of such distinct values.
 
     Each child table is read once: its reference columns are stacked into
-    (child column, parent, value) rows, and one anti-join against every
-    parent's keys, tagged by parent, finds the orphans. References without
+    (child column, parent, value) rows and counted, so a frequent value is
+    one row, and one anti-join of the counts against every parent's keys,
+    tagged by parent, finds the orphans. References without
     orphans report zeros.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -92,14 +93,14 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
                      F.col(col).alias("value")) for col, parent in refs]))
         stacked.append(tables[child].select(pairs.alias("r")).select(
             F.lit(child).alias("child_table"), "r.child_column", "r.parent_table", "r.value"))
-    values = _union(stacked).where(F.col("value").isNotNull())
+    values = (_union(stacked).where(F.col("value").isNotNull())
+              .groupBy("child_table", "child_column", "parent_table", "value").agg(F.count(F.lit(1)).alias("rows")))
     parents = _union([tables[p].select(F.lit(p).alias("parent_table"), F.col(pcol).alias("value"))
                       for p, pcol in dict.fromkeys((p, pc) for _, _, p, pc in REFERENCES)]
                      ).where(F.col("value").isNotNull()).distinct()
     orphans = (values.join(parents, ["parent_table", "value"], "left_anti")
                .groupBy("child_table", "child_column", "parent_table")
-               .agg(F.count(F.lit(1)).alias("orphan_rows"),
-                    F.count_distinct("value").alias("orphan_values")))
+               .agg(F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")))
     listed = spark.createDataFrame([(c, col, p) for c, col, p, _ in REFERENCES],
                                    "child_table string, child_column string, parent_table string")
     return (listed.join(orphans, ["child_table", "child_column", "parent_table"], "left")

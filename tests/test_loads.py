@@ -170,5 +170,5 @@ def test_json_reader_edge_values(spark, root):
     assert sorted(rows) == [1, 3]
     assert rows[1].points is None and rows[1].time == "26.890"
     assert rows[3].points == 12.5
-    rejects = spark.read.parquet(out.quarantine_path).collect()
+    rejects = spark.read.parquet(out.quarantine_path).drop("load_id").collect()
     assert len(rejects) == 1 and all(v is None for v in rejects[0])
