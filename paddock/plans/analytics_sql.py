@@ -97,6 +97,18 @@ FROM s JOIN e ON s.raceId = e.raceId AND s.driverId = e.driverId
 GROUP BY ra.year, e.constructorId
 """
 
+FASTEST_PIT_CREWS = f"""
+WITH s AS ({_STOPS}), ra AS ({_RACES}),
+e AS (SELECT DISTINCT raceId, driverId, constructorId FROM results
+      WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND constructorId IS NOT NULL),
+m AS (SELECT ra.year AS race_year, e.constructorId AS constructor_id, count(*) AS stops,
+             median(s.milliseconds) AS median_ms
+      FROM s JOIN e ON s.raceId = e.raceId AND s.driverId = e.driverId
+             JOIN ra ON s.raceId = ra.raceId
+      WHERE s.milliseconds IS NOT NULL GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY race_year ORDER BY median_ms) AS rank FROM m
+"""
+
 QUALIFYING_TO_FINISH_GAIN = """
 WITH q AS (SELECT DISTINCT * FROM qualifying WHERE qualifyId IS NOT NULL AND position IS NOT NULL),
 r AS (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND position IS NOT NULL)

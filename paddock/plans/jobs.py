@@ -300,3 +300,18 @@ def lap_time_text_audit(spark: SparkSession, raw_root: str) -> DataFrame:
 def driver_season_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     return timing.driver_season_summary(raw_table(spark, raw_root, "results"),
                                         raw_table(spark, raw_root, "races"))
+
+
+def fastest_pit_crews(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.fastest_pit_crews(raw_table(spark, raw_root, "pit_stops"),
+                                  raw_table(spark, raw_root, "results"),
+                                  raw_table(spark, raw_root, "races"))
+
+
+def save_reports(spark: SparkSession, raw_root: str, output_path: str | None = None, **options) -> DataFrame:
+    """Store race_results_calculated, save the nine reports under output_path
+    and read them back; options are those of reports.all_reports."""
+    output_path = output_path or new_run_folder(spark, "reports")
+    frames = reports.all_reports(race_results_calculated(spark, raw_root), **options)
+    reports.save_reports(frames, output_path)
+    return reports.saved_reports(spark, output_path, frames)

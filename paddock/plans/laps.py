@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.ranking import ASC, rank_by
 from paddock.plans.feed import LAP_KEY, STOP_KEY, circuits_by_id, distinct_keyed, races_by_id
 
 
@@ -163,6 +164,23 @@ def team_pit_stop_performance(pit_stops: DataFrame, results: DataFrame,
                 "timed_stops", "mean_ms", "best_ms"))
 
 
+def fastest_pit_crews(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season, teams ranked by the exact median of their stop times, with
+    the number of timed stops behind it; teams that tie share a rank.
+
+    A stop belongs to every team its driver was entered for in that race.
+    """
+    entries = (results.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull()
+                             & F.col("constructorId").isNotNull())
+               .select("raceId", "driverId", "constructorId").dropDuplicates())
+    stops = (_stops(pit_stops).where(F.col("milliseconds").isNotNull())
+             .join(entries, ["raceId", "driverId"])
+             .join(races_by_id(races).select("raceId", "race_year"), "raceId"))
+    crews = stops.groupBy("race_year", F.col("constructorId").alias("constructor_id")).agg(
+        F.count(F.lit(1)).alias("stops"), F.median("milliseconds").alias("median_ms"))
+    return rank_by(crews, [("median_ms", ASC)], partition_by=["race_year"])
+
+
 NEUTRALISED_RATIO = 1.2
 
 

@@ -68,9 +68,10 @@ def read_calculated(spark: SparkSession, presentation_root: str) -> DataFrame:
     return store.read_table(spark, f"{presentation_root.rstrip('/')}/race_results_calculated")
 
 
-def present_all(spark: SparkSession, presentation_root: str) -> dict[str, DataFrame]:
-    """The nine reports over the stored race_results_calculated."""
-    return reports.all_reports(read_calculated(spark, presentation_root))
+def present_all(spark: SparkSession, presentation_root: str, **options) -> dict[str, DataFrame]:
+    """The nine reports over the stored race_results_calculated; options are
+    those of reports.all_reports."""
+    return reports.all_reports(read_calculated(spark, presentation_root), **options)
 
 
 def report_summary(report_frames: dict[str, DataFrame]) -> DataFrame:

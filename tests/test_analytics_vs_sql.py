@@ -35,6 +35,7 @@ CASES = [
     ("lap_time_text_audit", ref.LAP_TIME_TEXT_AUDIT),
     ("neutralised_laps", ref.NEUTRALISED_LAPS),
     ("title_decided_at", ref.TITLE_DECIDED_AT),
+    ("fastest_pit_crews", ref.FASTEST_PIT_CREWS),
     ("driver_season_summary", ref.DRIVER_SEASON_SUMMARY),
 ]
 

@@ -71,7 +71,6 @@ def test_short_and_long_csv_rows(spark):
 
 
 def test_title_decided_with_a_race_to_spare(spark):
-    from paddock.plans.careers import title_decided_at
     races = spark.createDataFrame(
         [(r, 2015, r, 1, f"R{r}", dt.date(2015, r, 1), "14:00:00", "u") for r in (1, 2, 3, 4)]
         + [(9, 2016, 1, 1, "S1", dt.date(2016, 1, 1), "14:00:00", "u")],
@@ -81,6 +80,15 @@ def test_title_decided_with_a_race_to_spare(spark):
     # wins the last. 2016 ends level on points, so it has no single champion.
     core = [(1, 1, 10.0), (1, 2, 6.0), (2, 1, 10.0), (2, 2, 6.0), (3, 1, 10.0), (3, 2, 6.0),
             (4, 2, 10.0), (9, 1, 5.0), (9, 2, 5.0)]
+    assert _titles(spark, races, core) == [(2015, 1, 30.0, 3, "R3", 1, 12.0)]
+    # Two entries of one driver score 14 together in the last race, more than
+    # the lead of 12, so the title stays open until then.
+    assert _titles(spark, races, core[:6] + [(4, 2, 10.0), (4, 2, 4.0), (4, 1, 5.0)]) == [
+        (2015, 1, 35.0, 4, "R4", 0, 3.0)]
+
+
+def _titles(spark, races, core):
+    from paddock.plans.careers import title_decided_at
     results = spark.createDataFrame(
         [(i, race, drv, 1, None, None, None, None, None, pts, None, None, None, None, None,
           None, None, None) for i, (race, drv, pts) in enumerate(core, start=1)],
@@ -88,8 +96,7 @@ def test_title_decided_with_a_race_to_spare(spark):
         "grid int, position int, positionText string, positionOrder int, points float, "
         "laps int, time string, milliseconds int, fastestLap int, rank int, "
         "fastestLapTime string, fastestLapSpeed float, statusId string")
-    rows = [tuple(r) for r in title_decided_at(results, races).collect()]
-    assert rows == [(2015, 1, 30.0, 3, "R3", 1, 12.0)]
+    return [tuple(r) for r in title_decided_at(results, races).collect()]
 
 
 def test_neutralised_lap_found_and_odd_laps_ignored(spark):

@@ -72,3 +72,28 @@ def test_compacting_a_partitioned_table_keeps_partitions_and_order(spark):
     after = store.read_table(spark, table)
     assert after.columns == ["season", "v"]
     assert sorted(tuple(r) for r in after.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_names_follow_the_table(spark):
+    root = tempfile.mkdtemp(prefix="paddock-names-")
+    table = os.path.join(root, "presentation", "facts")
+    rows = spark.range(0, 400, 1, 8).select((F.col("id") % 4).cast("int").alias("season"), F.col("id").alias("v"))
+
+    def by_name():
+        return sorted(tuple(r) for r in spark.table("named.facts").select("season", "v").collect())
+
+    store.publish(rows, table, "named", "facts", partition_by=["season"])
+    fewer = rows.where("season < 2")
+    store.publish(fewer, table, "named", "facts", partition_by=["season"])
+    assert by_name() == sorted(tuple(r) for r in fewer.collect())
+    store.publish(rows.where("season > 9"), table, "named", "facts", partition_by=["season"])
+    assert by_name() == [] and store.read_table(spark, table).columns == ["season", "v"]
+    store.write_version(rows.repartition(8), table)
+    assert maintenance.compact_table(spark, table).new_version
+    maintenance.vacuum_table(spark, table, retain_hours=0)
+    assert by_name() == sorted(tuple(r) for r in rows.collect())
+
+    for _ in range(2):
+        found = store.register_warehouse(spark.newSession(), root).collect()
+        assert [tuple(r) for r in found] == [("presentation", "facts", 400)]
+    assert store.register_warehouse(spark, os.path.join(root, "nowhere")).count() == 0
