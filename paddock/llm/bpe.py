@@ -19,7 +19,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +26,7 @@ from tokenizers import Tokenizer
 from paddock.llm.text import Block, column_function, per_block
 
 WORDS_PER_CALL = 20_000
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 SEPARATOR = "|"
 
 
@@ -55,51 +54,61 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.separator_id, = self._encode(SEPARATOR)
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the word table: sorted word hashes, and where each word's ids
+        start in ids and how many they are."""
+        self.hashes = np.zeros(0, np.uint64)
+        self.first = np.zeros(0, np.int64)
+        self.length = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words. Many go through the tokenizer in one call, a
         separator between them; words that hold the separator go alone."""
+        alone = np.array([SEPARATOR in w for w in words], bool)
+        order = np.concatenate([np.flatnonzero(~alone), np.flatnonzero(alone)])
+        parts, lengths = [self.ids], []
         plain = [w for w in words if SEPARATOR not in w]
         for lo in range(0, len(plain), WORDS_PER_CALL):
-            some = plain[lo:lo + WORDS_PER_CALL]
-            ids = np.array(self._encode(f" {SEPARATOR} ".join(some)), "<u4")
-            cuts = np.flatnonzero(ids == self.separator_id)
-            raw = ids.tobytes()
-            self.known.update(zip(some, [raw[4 * a + 4:4 * b] for a, b in zip(
-                [-1, *cuts.tolist()], [*cuts.tolist(), len(ids)])]))
+            ids = np.array(self._encode(f" {SEPARATOR} ".join(plain[lo:lo + WORDS_PER_CALL])), np.uint32)
+            cuts = np.concatenate([[-1], np.flatnonzero(ids == self.separator_id), [len(ids)]])
+            lengths.append(np.diff(cuts) - 1)
+            parts.append(ids[ids != self.separator_id])
         for w in words:
             if SEPARATOR in w:
-                self.known[w] = np.array(self._encode(w), "<u4").tobytes()
+                parts.append(np.array(self._encode(w), np.uint32))
+                lengths.append(np.array([len(parts[-1])]))
+        length = np.concatenate(lengths).astype(np.int64)
+        first = len(self.ids) + np.cumsum(length) - length
+        merged = np.concatenate([self.hashes, hashes[order]])
+        by_hash = np.argsort(merged, kind="stable")
+        self.hashes = merged[by_hash]
+        self.first = np.concatenate([self.first, first])[by_hash]
+        self.length = np.concatenate([self.length, length])[by_hash]
+        self.ids = np.concatenate(parts)
 
     def encode(self, texts: pa.Array) -> Ids:
         """Ids of whole texts, as the tokenizer gives them without special tokens."""
         block = Block(texts)
         start, stop = block.words()
-        ends = np.cumsum(stop - start)
-        letters = gather(block.data, start, stop - start)
-        words = pa.Array.from_buffers(
-            pa.large_string(), len(start),
-            [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)),
-             pa.py_buffer(letters)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        found = list(map(self.known.get, distinct))
-        new = [w for w, ids in zip(distinct, found) if ids is None]
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = distinct
-        if new:
-            self._learn(new)
-            found = list(map(self.known.__getitem__, distinct))
-        length = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first = np.cumsum(length) - length
-        code = words.indices.to_numpy(zero_copy_only=False)
-        ids = gather(np.frombuffer(b"".join(found), "<u4"), first[code], length[code])
-        before = np.concatenate([[0], np.cumsum(length[code])])
-        return Ids(ids, before[np.searchsorted(start, block.bounds)])
+        distinct, example, code = np.unique(block.hashes(start, stop), return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        if len(self.hashes) + new.sum() > MOST_WORDS:
+            self._forget()
+            new[:] = True
+        if new.any():
+            data = block.data.tobytes()
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(
+                start[example[new]].tolist(), stop[example[new]].tolist())])
+        word = np.searchsorted(self.hashes, distinct)[code]
+        length = self.length[word]
+        before = np.concatenate([[0], np.cumsum(length)])
+        return Ids(gather(self.ids, self.first[word], length), before[np.searchsorted(start, block.bounds)])
 
     @property
     def pieces(self) -> list[str]:
