@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from paddock.llm.text import Block, column_function, per_block
 
 WORDS_PER_CALL = 20_000
-MOST_WORDS = 1_500_000
+MOST_WORDS = 1_000_000
 SEPARATOR = "|"
 
 
@@ -85,11 +85,12 @@ class WordTokenizer:
                 lengths.append(np.array([len(parts[-1])]))
         length = np.concatenate(lengths).astype(np.int64)
         first = len(self.ids) + np.cumsum(length) - length
-        merged = np.concatenate([self.hashes, hashes[order]])
-        by_hash = np.argsort(merged, kind="stable")
-        self.hashes = merged[by_hash]
-        self.first = np.concatenate([self.first, first])[by_hash]
-        self.length = np.concatenate([self.length, length])[by_hash]
+        by_hash = np.argsort(hashes[order])
+        hashes, first, length = hashes[order][by_hash], first[by_hash], length[by_hash]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, first)
+        self.length = np.insert(self.length, at, length)
         self.ids = np.concatenate(parts)
 
     def encode(self, texts: pa.Array) -> Ids:
@@ -97,7 +98,9 @@ class WordTokenizer:
         block = Block(texts)
         start, stop = block.words()
         distinct, example, code = np.unique(block.hashes(start, stop), return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, np.uint64(0))[at] != distinct
+        new |= at == len(self.hashes)
         if len(self.hashes) + new.sum() > MOST_WORDS:
             self._forget()
             new[:] = True
