@@ -2,13 +2,13 @@
 
 Lines are normalised (lower case, digits and punctuation dropped), and a
 64-bit SimHash sums the hashes of a line's words bit by bit. Two hashes that
-differ in at most three bits agree in at least one of four 16-bit blocks, so
-lines meet in the buckets of their blocks. The bucket also carries the smallest
-and largest word hash of the line, as 16 bits alone would throw unrelated lines
-together in a large corpus. In a bucket every line is compared with the first
-one; lines that differ from it go on to narrower buckets. Edit distance
-decides, linked lines form groups, and the earliest occurrence of each group
-stays.
+differ in at most four bits agree in at least one of five blocks, so lines meet
+in the buckets of their blocks. A block of 13 bits alone would throw unrelated
+lines together in a large corpus, so lines also share a word there: each block
+has one bucket with the smallest word hash of the line and one with the
+largest. In a bucket every line is compared with the first one; lines that
+differ from it go on to narrower buckets. Edit distance decides, linked lines
+form groups, and the earliest occurrence of each group stays.
 
 Everything here is a DataFrame operation on built-in functions. Only counts and
 hashes of lines are shuffled, not their texts, until the edited documents are
@@ -23,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import SMALL, smallest_linked
-from paddock.llm.fingerprints import CELLS, COUNTER
 from paddock.operators.sizing import broadcast_if_small
 from paddock.session import scratch_root
 
-BLOCKS = 4
+BLOCKS, BLOCK_BITS = 5, 13
+#: Lines whose simhashes differ in more bits are not compared letter by letter.
+MOST_BITS = 16
+#: One 64-bit sum counts four bits of the hashes, up to MOST_WORDS words each.
+SUMS, MOST_WORDS = 16, (1 << 15) - 1
 
 
 def normalised(line: Column) -> Column:
@@ -36,29 +39,31 @@ def normalised(line: Column) -> Column:
 
 def sketch_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Every line with at least min_words words: place (doc_id, at), a hash of
-    the normalised line (p, q), its simhash and smallest and largest word hash."""
+    the normalised line (p, q), its simhash and smallest and largest word hash.
+    A line of more than MOST_WORDS words has one row for each so many words."""
     line = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw")).select(
         "doc_id", "at", normalised(F.col("raw")).alias("norm"))
     words = line.select("doc_id", "at", F.xxhash64("norm").alias("p"), F.hash("norm").alias("q"),
-                        F.split("norm", " ").alias("words")).where(F.size("words") >= min_words)
-    pair = F.lit((1 << 32) | 1)
-    sums = (words.select("doc_id", "at", "p", "q", F.explode("words").alias("word"))
-            .select("doc_id", "at", "p", "q", F.xxhash64("word").alias("h"))
-            .groupBy("doc_id", "at", "p", "q").agg(
+                        F.posexplode(F.split("norm", " ")).alias("number", "word"))
+    every_16th = F.lit(sum(1 << i for i in range(0, 64, SUMS)))
+    sums = (words.select("doc_id", "at", "p", "q", F.expr(f"number div {MOST_WORDS}").alias("part"),
+                         F.xxhash64("word").alias("h"))
+            .groupBy("doc_id", "at", "p", "q", "part").agg(
                 F.count(F.lit(1)).alias("n"), F.min("h").alias("low"), F.max("h").alias("high"),
-                *[F.sum(F.call_function("shiftrightunsigned", F.col("h"), F.lit(i)).bitwiseAND(pair)).alias(f"s{i}")
-                  for i in range(CELLS)]))
+                *[F.sum(F.call_function("shiftrightunsigned", F.col("h"), F.lit(i)).bitwiseAND(every_16th)).alias(f"s{i}")
+                  for i in range(SUMS)])
+            .where(F.col("n") >= min_words))
 
     def bit(i: int) -> Column:
-        count = F.shiftright(f"s{i - CELLS}", 32) if i >= CELLS else F.col(f"s{i}").bitwiseAND(F.lit(COUNTER))
+        count = F.shiftright(f"s{i % SUMS}", i // SUMS * SUMS).bitwiseAND(F.lit((1 << SUMS) - 1))
         return F.when(2 * count > F.col("n"), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long"))
 
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), [bit(i) for i in range(2 * CELLS)])
+    simhash = reduce(lambda a, b: a.bitwiseOR(b), [bit(i) for i in range(64)])
     return sums.select(F.struct("doc_id", "at").alias("place"), "p", "q", simhash.alias("simhash"), "low", "high")
 
 
-def block(simhash: Column, k: Column | int) -> Column:
-    return F.call_function("shiftrightunsigned", simhash, (F.lit(16) * k).cast("int")).bitwiseAND(F.lit(0xFFFF))
+def block(simhash: Column, k: int) -> Column:
+    return F.call_function("shiftrightunsigned", simhash, F.lit(BLOCK_BITS * k)).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edits: int) -> DataFrame | None:
@@ -67,19 +72,21 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
     The pairs are few but take long to compare, so they are dealt out evenly.
     """
     buckets = lines.select("place", "simhash", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), block(F.col("simhash"), k), "low", "high") for k in range(BLOCKS)])).alias("bucket"))
+        F.xxhash64(F.lit(word), F.lit(k), block(F.col("simhash"), k), word)
+        for k in range(BLOCKS) for word in ("low", "high")])).alias("bucket"))
     links = None
     for step in range(BLOCKS):
-        hubs = (buckets.groupBy("bucket").agg(F.min("place").alias("a"), F.count(F.lit(1)).alias("rows"))
-                .where("rows > 1").select("bucket", "a"))
+        hubs = (buckets.groupBy("bucket").agg(F.min(F.struct("place", "simhash")).alias("hub"))
+                .select("bucket", F.col("hub.place").alias("a"), F.col("hub.simhash").alias("a_hash")))
         star = buckets.join(hubs, "bucket").where("place != a").withColumnRenamed("place", "b").checkpoint()
         if star.isEmpty():
             break
-        texts = texts_at(docs, star.select("a").union(star.select("b")).distinct().toDF("place"))
+        pairs = (star.where(F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= MOST_BITS)
+                 .select("a", "b").distinct().checkpoint())
+        texts = texts_at(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("place"))
         allowed = F.least(F.lit(most_edits), F.floor((1 - similarity) * F.greatest(
             F.char_length("x"), F.char_length("y"))).cast("int"))
-        found = (star.select("a", "b").distinct()
-                 .join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a")
+        found = (pairs.join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a")
                  .where(F.abs(F.char_length("x") - F.char_length("y")) <= allowed)
                  .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
                  .where(F.levenshtein("x", "y", most_edits).between(F.lit(0), allowed))
@@ -103,16 +110,16 @@ def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edit
     """doc_id and at, the numbers of the lines that an earlier line makes redundant."""
     every = sketch_lines(docs, min_words).checkpoint()
     lines = every.groupBy("p", "q").agg(
-        F.min("place").alias("place"), F.count(F.lit(1)).alias("rows"),
+        F.min("place").alias("place"), F.max("place").alias("last"),
         *[F.min(c).alias(c) for c in ("simhash", "low", "high")]).checkpoint()
     links = similar_lines(docs, lines, similarity, most_edits)
-    stays = lines.select("p", "q", "rows", "place", F.col("place").alias("stays"))
+    stays = lines.select("p", "q", "last", "place", F.col("place").alias("stays"))
     if links is not None:
         groups = smallest_linked(links).toDF("place", "group")
         stays = stays.join(groups, "place", "left").withColumn("stays", F.coalesce("group", "stays"))
-    repeated = stays.where("rows > 1 or place != stays").select("p", "q", "stays")
+    repeated = stays.where("last != stays").select("p", "q", "stays")
     return (every.select("place", "p", "q").join(repeated, ["p", "q"]).where("place != stays")
-            .groupBy("place.doc_id").agg(F.collect_list("place.at").alias("at")))
+            .groupBy("place.doc_id").agg(F.collect_set("place.at").alias("at")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8,
