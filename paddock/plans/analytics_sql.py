@@ -378,3 +378,19 @@ SELECT race_year, champion AS driver_id, total AS total_points, raceId AS race_i
 FROM decided d
 WHERE seq = (SELECT min(seq) FROM decided d2 WHERE d2.race_year = d.race_year)
 """
+
+STINT_DEGRADATION = """
+WITH laps AS (SELECT DISTINCT * FROM lap_times
+              WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
+best AS (SELECT raceId, min(milliseconds) AS best FROM laps GROUP BY raceId),
+numbered AS (
+  SELECT l.*, 1 + (SELECT count(DISTINCT s.lap) FROM pit_stops s
+                   WHERE s.raceId = l.raceId AND s.driverId = l.driverId AND s.lap < l.lap) AS stint,
+         CASE WHEN l.milliseconds::BIGINT * 100 <= b.best::BIGINT * 107 THEN l.milliseconds END AS quick
+  FROM laps l JOIN best b ON l.raceId = b.raceId)
+SELECT raceId AS race_id, driverId AS driver_id, stint::INT AS stint, min(lap) AS first_lap,
+       max(lap) AS last_lap, count(quick) AS quick_laps, avg(quick) AS mean_ms,
+       CASE WHEN count(DISTINCT CASE WHEN quick IS NOT NULL THEN lap END) > 1
+            THEN regr_slope(quick, lap) END AS slope_ms
+FROM numbered GROUP BY ALL
+"""

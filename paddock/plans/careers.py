@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import count_wins
+from paddock.operators.effects import two_way_effects
 from paddock.operators.ranking import DESC, top_k_with_ties
 from paddock.plans.feed import (circuits_by_id, constructors_by_id, distinct_keyed,
                                 drivers_by_id, races_by_id)
@@ -218,3 +219,25 @@ def title_decided_at(results: DataFrame, races: DataFrame) -> DataFrame:
         "race_year", F.col("champion").alias("driver_id"), F.col("total").alias("total_points"),
         F.col("raceId").alias("race_id"), "race_name", "races_left",
         (F.col("champion_points") - F.col("rival_best")).alias("lead"))
+
+
+SHRINKAGE = 10
+
+
+def driver_team_effects(results: DataFrame, races: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """The place to expect from each driver in an average car, and from each
+    team's car of a season with an average driver.
+
+    A driver's and a car's share of each finishing position are estimated
+    together over all races; shrinkage pulls those with few entries to the mean.
+    """
+    placed = (entries(results).where(F.col("position").isNotNull())
+              .join(races_by_id(races).select("raceId", "race_year"), "raceId")
+              .select(F.col("driverId").alias("a"), F.struct("constructorId", "race_year").alias("b"), "position"))
+    mean = placed.agg(F.avg("position")).first()[0] or 0.0
+    drivers, cars = two_way_effects(placed.withColumn("y", F.col("position") - F.lit(mean)), shrinkage)
+    expected = (F.lit(mean) + F.col("effect")).alias("expected_position")
+    return (drivers.select(F.lit("driver").alias("kind"), F.col("a").alias("id"),
+                           F.lit(None).cast("int").alias("race_year"), F.col("n").alias("entries"), expected)
+            .unionByName(cars.select(F.lit("team").alias("kind"), F.col("b.constructorId").alias("id"),
+                                     "b.race_year", F.col("n").alias("entries"), expected)))

@@ -179,6 +179,22 @@ def ingest_entity(spark: SparkSession, name: str, layout: RawLayout, processed_r
                        raw_format=layout.format(entity))
 
 
+def broken_lines_path(quarantine_root: str, name: str) -> str:
+    return f"{quarantine_root.rstrip('/')}/{name}_broken_lines"
+
+
+def ingest_damaged_lines(spark: SparkSession, name: str, path: str, processed_root: str,
+                         quarantine_root: str, stamp: dt.datetime | None = None,
+                         database: str = PROCESSED_DB) -> LoadOutcome:
+    """Load JSON lines of which some are broken. Those are kept as delivered,
+    repeats included, in a table of their own for repair (broken_lines_path);
+    the other lines load as usual."""
+    entity = BY_NAME[name]
+    rows, broken = raw.split_json_lines(spark, path, entity.schema)
+    _keep_rejects(spark, broken, broken_lines_path(quarantine_root, name), uuid.uuid4().hex)
+    return load_entity(spark, entity, rows, processed_root, stamp, quarantine_root, database)
+
+
 def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,
                quarantine_root: str | None = None, stamp: dt.datetime | None = None,
                parallelism: int = 4, database: str = PROCESSED_DB) -> list[LoadOutcome]:

@@ -315,3 +315,13 @@ def save_reports(spark: SparkSession, raw_root: str, output_path: str | None = N
     frames = reports.all_reports(race_results_calculated(spark, raw_root), **options)
     reports.save_reports(frames, output_path)
     return reports.saved_reports(spark, output_path, frames)
+
+
+def stint_degradation(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.stint_degradation(raw_table(spark, raw_root, "lap_times"),
+                                  raw_table(spark, raw_root, "pit_stops"))
+
+
+def driver_team_effects(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.driver_team_effects(raw_table(spark, raw_root, "results"),
+                                       raw_table(spark, raw_root, "races"))

@@ -133,6 +133,38 @@ def stint_lengths(pit_stops: DataFrame) -> DataFrame:
         .alias("stint_laps"))
 
 
+QUICK_PERCENT = 107
+
+
+def stint_degradation(lap_times: DataFrame, pit_stops: DataFrame,
+                      quick_percent: int = QUICK_PERCENT) -> DataFrame:
+    """Per race, driver and stint: its laps, and how lap times change over it.
+
+    The lap of a stop ends its stint. Mean and slope (milliseconds per lap, by
+    least squares) use the quick laps only, those within quick_percent of the
+    race's fastest lap, so that slow laps behind a safety car do not count as wear.
+    """
+    laps = _laps(lap_times)
+    stops = (pit_stops.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull()
+                             & F.col("lap").isNotNull())
+             .select("raceId", "driverId", "lap").distinct())
+    driven = (laps.select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("stop"))
+              .unionByName(stops.withColumn("stop", F.lit(1)), allowMissingColumns=True))
+    earlier = _by_driver_lap().rangeBetween(Window.unboundedPreceding, -1)
+    numbered = driven.withColumn("stint", (F.coalesce(F.sum("stop").over(earlier), F.lit(0)) + 1).cast("int"))
+    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("best"))
+    quick = F.when(F.col("milliseconds").cast("bigint") * 100 <= F.col("best").cast("bigint") * quick_percent,
+                   F.col("milliseconds"))
+    timed = (numbered.where("stop = 0").join(best, "raceId").withColumn("quick", quick)
+             .withColumn("quick_lap", F.when(F.col("quick").isNotNull(), F.col("lap"))))
+    return (timed.groupBy("raceId", "driverId", "stint").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
+        F.count("quick").alias("quick_laps"), F.avg("quick").alias("mean_ms"),
+        F.when(F.min("quick_lap") < F.max("quick_lap"), F.regr_slope("quick", "lap")).alias("slope_ms"))
+        .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stint",
+                "first_lap", "last_lap", "quick_laps", "mean_ms", "slope_ms"))
+
+
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Per race and driver: stops and their total, shortest and longest time."""
     return (_stops(pit_stops).groupBy("raceId", "driverId").agg(

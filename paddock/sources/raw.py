@@ -8,6 +8,7 @@ accepts a single file or a folder of files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV = "csv"
 JSON_LINES = "jsonl"
@@ -28,6 +29,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: str, **options: str)
     return spark.read.schema(schema).options(mode="PERMISSIVE", **options).json(path)
 
 
+def split_json_lines(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """(rows of the lines that are valid JSON, broken lines as `line`).
+
+    A value of the wrong type becomes NULL and the rest of its row stays. A
+    broken line keeps its full text and gives no row; blank lines are neither.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    valid = F.get_json_object("value", "$").isNotNull()
+    rows = lines.where(valid).select(F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("row")).select("row.*")
+    return rows, lines.where(~valid).select(F.col("value").alias("line"))
+
+
 def read_json_documents(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Whole-file JSON documents (an array of objects per file).
 

@@ -24,6 +24,9 @@ RESULTS = ("resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGIN
 LAP_TIMES = ("raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, "
              "milliseconds INT")
 
+LAP_FEED = ("sequence BIGINT, withdrawn BOOLEAN, raceId BIGINT, driverId BIGINT, lap INT, "
+            "position INT, time STRING, milliseconds INT")
+
 PIT_STOPS = ("raceId BIGINT, driverId BIGINT, stop STRING, lap INT, time STRING, "
              "duration STRING, milliseconds INT")
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RAW_TABLES = ("circuits", "constructors", "drivers", "races", "results", "results_late",
-              "lap_times", "lap_times_late", "pit_stops", "qualifying")
+              "lap_times", "lap_times_late", "lap_feed", "pit_stops", "qualifying")
 
 
 def data_dir(name: str) -> str:

@@ -36,6 +36,7 @@ CASES = [
     ("neutralised_laps", ref.NEUTRALISED_LAPS),
     ("title_decided_at", ref.TITLE_DECIDED_AT),
     ("fastest_pit_crews", ref.FASTEST_PIT_CREWS),
+    ("stint_degradation", ref.STINT_DEGRADATION),
     ("driver_season_summary", ref.DRIVER_SEASON_SUMMARY),
 ]
 
