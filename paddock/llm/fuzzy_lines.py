@@ -2,11 +2,11 @@
 
 Lines are normalised (lower case, digits and punctuation dropped), and a
 64-bit SimHash sums the hashes of a line's words bit by bit. Two hashes that
-differ in at most four bits agree in at least one of five blocks, so lines meet
-in the buckets of their blocks. A block of 13 bits alone would throw unrelated
-lines together in a large corpus, so lines also share a word there: each block
-has one bucket with the smallest word hash of the line and one with the
-largest. In a bucket every line is compared with the first one; lines that
+differ in at most five bits agree in at least one of six blocks, so lines meet
+in the buckets of their blocks. The bucket also carries the smallest and
+largest word hash of the line, as 11 bits alone would throw unrelated lines
+together in a large corpus; lines that differ in one of those two words are not
+compared. In a bucket every line is compared with the first one; lines that
 differ from it go on to narrower buckets. Edit distance decides, linked lines
 form groups, and the earliest occurrence of each group stays.
 
@@ -26,7 +26,7 @@ from paddock.llm.components import SMALL, smallest_linked
 from paddock.operators.sizing import broadcast_if_small
 from paddock.session import scratch_root
 
-BLOCKS, BLOCK_BITS = 5, 13
+BLOCKS, BLOCK_BITS = 6, 11
 #: Lines whose simhashes differ in more bits are not compared letter by letter.
 MOST_BITS = 16
 #: One 64-bit sum counts four bits of the hashes, up to MOST_WORDS words each.
@@ -72,8 +72,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
     The pairs are few but take long to compare, so they are dealt out evenly.
     """
     buckets = lines.select("place", "simhash", F.explode(F.array(*[
-        F.xxhash64(F.lit(word), F.lit(k), block(F.col("simhash"), k), word)
-        for k in range(BLOCKS) for word in ("low", "high")])).alias("bucket"))
+        F.xxhash64(F.lit(k), block(F.col("simhash"), k), "low", "high") for k in range(BLOCKS)])).alias("bucket"))
     links = None
     for step in range(BLOCKS):
         hubs = (buckets.groupBy("bucket").agg(F.min(F.struct("place", "simhash")).alias("hub"))
