@@ -8,10 +8,11 @@ they overlap. Bins are read in bands; documents that agree in a band share a
 bucket.
 
 Documents with equal sets are treated as one. In each bucket every document is
-compared only with the smallest, so pairs grow with the documents and not with
-the square of a bucket. Documents that turn out different from it go on to
-buckets of their own, narrowed by two more bands each time, until none is left.
-Each pair is confirmed on full sets before it counts.
+compared with a hub, the smallest. The hub then leaves the bucket, links join
+documents to groups, and buckets that hold several groups go on with more hubs
+from each side, until every two members of a bucket were compared or are in the
+same group. Large groups of copies thus need few comparisons, and none of their
+members is left out. Each pair is confirmed on full sets before it counts.
 """
 
 from __future__ import annotations
@@ -141,29 +142,41 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("both") >= percent * (F.col("sum") - F.col("both"))).select("a", "b")
 
 
-def similar_pairs(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame | None:
-    """Confirmed links (a, b) among documents with different shingle sets.
+def similar_groups(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame | None:
+    """item and root of the documents that confirmed links join, as in smallest_linked.
 
     sketches: doc_id, n, bands, one row per set. None if nothing shares a bucket.
     """
     buckets = sketches.select("doc_id", "n", F.explode("bands").alias("bucket"))
-    links = None
-    for step in range(1, BANDS):
-        hubs = (buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("hub"),
-                                              F.count(F.lit(1)).alias("rows"))
-                .where("rows > 1").select("bucket", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("a_n")))
-        star = buckets.join(hubs, "bucket").where("doc_id != a").checkpoint()
-        if star.isEmpty():
-            break
-        close = F.expr(f"100 * least(n, a_n) >= {percent} * greatest(n, a_n)")
-        pairs = star.where(close).select("a", F.col("doc_id").alias("b")).distinct().checkpoint()
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("bucket")
+    members = buckets.join(shared, "bucket", "left_semi").withColumn("group", F.col("doc_id")).checkpoint()
+    links = tried = groups = None
+    slots = 1
+    while True:
+        mixed = (members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+                 .where("least < most").select("bucket", "least"))
+        side = F.when(F.col("group") == F.col("least"), 1).otherwise(-1)
+        members = (members.join(mixed, "bucket")
+                   .select("bucket", "doc_id", "n", "group",
+                           (side * F.pmod(F.xxhash64("doc_id"), F.lit(slots))).alias("slot")).checkpoint())
+        if members.isEmpty():
+            return groups
+        hubs = (members.groupBy("bucket", "slot").agg(F.min(F.struct("doc_id", "n", "group")).alias("hub"))
+                .select("bucket", "hub").checkpoint())
+        close = F.expr(f"100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
+        pairs = (members.join(hubs, "bucket").where(F.col("group") != F.col("hub.group")).where(close)
+                 .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
+                 .distinct())
+        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        tried = pairs if tried is None else tried.union(pairs)
         found = confirm(pairs, docs, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        apart = star.join(found.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left_anti")
-        buckets = (apart.select("doc_id", "n", "bucket").join(sketches.select("doc_id", "bands"), "doc_id")
-                   .select("doc_id", "n", F.xxhash64("bucket", *[F.col("bands")[F.pmod(
-                       F.col("bucket") % BANDS + 2 * step + k, F.lit(BANDS)).cast("int")] for k in range(2)]).alias("bucket")))
-    return links
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = smallest_linked(links)
+        members = (members.join(hubs.select("bucket", F.col("hub.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+                   .join(groups.withColumnRenamed("item", "doc_id"), "doc_id", "left")
+                   .select("bucket", "doc_id", "n", F.coalesce("root", "doc_id").alias("group")).checkpoint())
+        slots *= 16
 
 
 def group_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -180,11 +193,11 @@ def group_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     same = ["n", "set_a", "set_b"]
     sets = sketches.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = sketches.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    links = similar_pairs(docs, firsts.select("doc_id", "n", "bands"), percent)
+    groups = similar_groups(docs, firsts.select("doc_id", "n", "bands"), percent)
     ids = sketches.select("doc_id", *same)
     grouped = ids.join(sets, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("first"))
-    if links is None:
+    if groups is None:
         return grouped.withColumnRenamed("first", "component_id")
-    return (grouped.join(smallest_linked(links).withColumnRenamed("item", "first"), "first", "left")
+    return (grouped.join(groups.withColumnRenamed("item", "first"), "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "first").alias("component_id")))

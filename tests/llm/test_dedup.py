@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -42,6 +43,19 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(documents, prose):
     assert near_duplicates.group_documents(documents([])).count() == 0
 
 
+def test_members_at_the_edge_of_a_large_group_join_it(documents, prose):
+    # Made-up copies of one text. Most are only like the least changed ones, which come last.
+    base, rng = prose(400), random.Random(1)
+    texts = []
+    for i in range(300):
+        copy = list(base)
+        for k in rng.sample(range(400), 7 - i * 8 // 300):
+            copy[k] = f"changed{i}x{k}"
+        texts.append(" ".join(copy))
+    rows = near_duplicates.group_documents(documents(texts)).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == groups_by_hand(texts)
+
+
 def test_index_finds_every_window():
     rng = np.random.default_rng(3)
     text = np.append(rng.integers(1, 4, 500), 0)
