@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import fingerprints, fuzzy_lines, near_duplicates, repeated_passages
 from paddock.llm.fm_index import FmIndex
 from tests.llm.conftest import ODD_TEXTS
@@ -56,6 +57,13 @@ def test_members_at_the_edge_of_a_large_group_join_it(documents, prose):
     assert [(r.n_shingles, r.component_id) for r in rows] == groups_by_hand(texts)
 
 
+def test_training_data_keeps_one_of_documents_that_are_four_fifths_alike(spark, documents, prose):
+    base = prose(204)
+    near = [f"changed{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(base)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents([" ".join(base), " ".join(near)]), "")
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_index_finds_every_window():
     rng = np.random.default_rng(3)
     text = np.append(rng.integers(1, 4, 500), 0)
