@@ -81,9 +81,9 @@ cc-by-nc-nd | cc | cc by nc nd | 1.0 2.0 2.5 3.0 4.0
 
 #: Statements that name no license of their own: label | keyword | expression | score
 STATEMENTS = """
-mit | furnished | permission is hereby granted free of charge to any person obtaining a copy .* furnished | 0.9
+mit | obtaining | permission is hereby granted free of charge to any person obtaining a copy | 0.9
 bsd | redistribution | redistribution and use in source and binary forms with or without modification | 0.9
-isc | fee | permission to use copy modify and or distribute this software for any purpose with or without fee | 0.9
+isc | fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee | 0.9
 public-domain | domain | (?:released|dedicated|placed|is) (?:to|into|in) the public domain | 0.8
 all-rights-reserved | reserved | all rights reserved | 0.6
 """

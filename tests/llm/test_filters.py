@@ -72,6 +72,25 @@ def test_licenses(documents):
     assert found[4].n_words == 0
 
 
+def test_statements_are_found_in_the_wording_of_the_licenses(documents):
+    found = scan(documents([
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+        following conditions:""",
+        """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met:""",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "This is free and unencumbered software released into the public domain.",
+        "Copyright (c) The Regents of the University of California. All rights reserved."]))
+    assert [[d.label for d in f.found] for f in found] == [
+        ["mit"], ["bsd"], ["isc"], ["isc"], ["public-domain"], ["all-rights-reserved"]]
+
+
 def test_a_detection_inside_a_stronger_one_goes():
     weak, strong = licenses.signatures()[-1], licenses.signatures()[0]
     kept = licenses.resolve([licenses.Detection(1, 3, weak), licenses.Detection(0, 4, strong),
