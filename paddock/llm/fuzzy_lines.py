@@ -66,7 +66,7 @@ def block(simhash: Column, k: int) -> Column:
     return F.call_function("shiftrightunsigned", simhash, F.lit(BLOCK_BITS * k)).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edits: int) -> DataFrame | None:
+def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edits: int | None) -> DataFrame | None:
     """Links (a, b) between places of different lines that pass the edit distance.
 
     The pairs are few but take long to compare, so they are dealt out evenly.
@@ -83,12 +83,13 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
         pairs = (star.where(F.bit_count(F.col("a_hash").bitwiseXOR(F.col("simhash"))) <= MOST_BITS)
                  .select("a", "b").distinct().checkpoint())
         texts = texts_at(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("place"))
-        allowed = F.least(F.lit(most_edits), F.floor((1 - similarity) * F.greatest(
-            F.char_length("x"), F.char_length("y"))).cast("int"))
+        allowed = F.floor(round(1 - similarity, 9) * F.greatest(F.char_length("x"), F.char_length("y"))).cast("int")
+        if most_edits is not None:
+            allowed = F.least(F.lit(most_edits), allowed)
         found = (pairs.join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a")
                  .where(F.abs(F.char_length("x") - F.char_length("y")) <= allowed)
                  .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-                 .where(F.levenshtein("x", "y", most_edits).between(F.lit(0), allowed))
+                 .where(F.call_function("levenshtein", F.col("x"), F.col("y"), allowed) >= 0)
                  .select("a", "b").checkpoint())
         links = found if links is None else links.union(found)
         buckets = star.join(found, ["a", "b"], "left_anti").select(
@@ -105,7 +106,7 @@ def texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
             .checkpoint())
 
 
-def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edits: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edits: int | None) -> DataFrame:
     """doc_id and at, the numbers of the lines that an earlier line makes redundant."""
     every = sketch_lines(docs, min_words).checkpoint()
     lines = every.groupBy("p", "q").agg(
@@ -122,11 +123,11 @@ def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edit
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8,
-                        most_edits: int = 20) -> DataFrame:
+                        most_edits: int | None = None) -> DataFrame:
     """docs with repeated lines taken out of text, plus n_lines and n_removed.
 
-    Two lines are alike if, normalised, at most most_edits edits and at most
-    1 - similarity of the longer one separate them. Of a group of like lines
+    Two lines are alike if, normalised, the edits between them are at most
+    1 - similarity of the longer one, and at most most_edits if that is given. Of a group of like lines
     the one in the smallest doc_id (and first there) stays. Lines with fewer
     than min_words words always stay. A null text stays null and has no lines.
     Other columns pass through, except ones already called n_lines or

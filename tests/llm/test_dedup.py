@@ -104,6 +104,13 @@ def test_like_lines_leave_one_occurrence(documents, prose):
     assert fuzzy_lines.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_edits_allowed_grow_with_the_line(documents, prose):
+    words = prose(200)
+    longer = [*words[:100], words[100] + "a" * 40, *words[101:]]
+    out = fuzzy_lines.drop_repeated_lines(documents([" ".join(words), " ".join(longer)])).orderBy("doc_id")
+    assert [r.n_removed for r in out.collect()] == [0, 1]
+
+
 def test_fingerprints_ignore_order_and_take_updates(documents):
     docs = documents(["a b.\nc d\ne", "e\nc d\na b.", "a b.\nc d", "e", None, ""])
     prints = fingerprints.fingerprint(docs)
