@@ -111,6 +111,15 @@ def test_edits_allowed_grow_with_the_line(documents, prose):
     assert [r.n_removed for r in out.collect()] == [0, 1]
 
 
+def test_like_lines_meet_whichever_word_differs(spark, documents, prose):
+    words = prose(200)
+    hashed = spark.createDataFrame([(w,) for w in words], "word string").orderBy(F.xxhash64("word"))
+    first = hashed.first().word
+    near = [w + "a" if w == first else w for w in words]
+    out = fuzzy_lines.drop_repeated_lines(documents([" ".join(words), " ".join(near)])).orderBy("doc_id")
+    assert [r.n_removed for r in out.collect()] == [0, 1]
+
+
 def test_fingerprints_ignore_order_and_take_updates(documents):
     docs = documents(["a b.\nc d\ne", "e\nc d\na b.", "a b.\nc d", "e", None, ""])
     prints = fingerprints.fingerprint(docs)
