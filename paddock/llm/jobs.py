@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (bpe, fingerprints, fuzzy_lines, licenses, near_duplicates, packing, pii, quality_rules,
+from paddock.llm import (bpe, filter_audit, fingerprints, fuzzy_lines, licenses, near_duplicates, packing, pii, quality_rules,
                          repeated_passages, url_filter)
 
 VOCABULARY = "word_bpe_49k.json"
@@ -138,3 +138,10 @@ def fuzzy_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without lines that repeat, exactly or nearly, in the corpus."""
     return (fuzzy_lines.drop_repeated_lines(table(spark, sf_dir, "documents"))
             .select("doc_id", "n_lines", "n_removed", "text"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order they can run in, by language."""
+    filters = filter_audit.basic_filters()
+    outcomes = filter_audit.count_outcomes(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), filters)
+    return filter_audit.audit(outcomes, filters.letters)
