@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (bpe, filter_audit, fingerprints, fuzzy_lines, licenses, near_duplicates, packing, pii, quality_rules,
-                         repeated_passages, url_filter)
+                         repeated_passages, token_alignment, url_filter)
 
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 2
 URL_RULES = (
     url_filter.UrlRule("allow", "org/"),
@@ -145,3 +146,10 @@ def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     filters = filter_audit.basic_filters()
     outcomes = filter_audit.count_outcomes(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), filters)
     return filter_audit.audit(outcomes, filters.letters)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their pairs are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(table(spark, sf_dir, "documents"),
+                                           *[os.path.join(folder, name) for name in ALIGNED_VOCABULARIES])
