@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, race_start_timestamp
+from paddock.operators.store import Ranges
 from paddock.sources import raw, schemas
 
 Source = str | Callable[[], Column]
@@ -30,12 +31,17 @@ class Entity:
     columns: tuple[tuple[str, Source], ...]
     stamp_column: str
     stamp_type: str                # "date" or "timestamp"
+    range_width: int = 1_000_000   # values of the first key column stored together
 
     @property
     def processed_key(self) -> tuple[str, ...]:
         renames = {src: out for out, src in self.columns if isinstance(src, str)}
         return tuple(renames[k] for k in self.key)
 
+    @property
+    def ranges(self) -> Ranges:
+        return Ranges(self.processed_key[0], self.range_width)
+
     def processed_columns(self) -> list[str]:
         return [out for out, _ in self.columns] + [self.stamp_column]
 
@@ -88,14 +94,14 @@ LAPTIMES = Entity(
     ("raceId", "driverId", "lap"),
     (("race_id", "raceId"), ("driver_id", "driverId")) + _same("lap", "position", "time",
                                                               "milliseconds"),
-    "ingestion_time", "timestamp")
+    "ingestion_time", "timestamp", range_width=10_000)
 
 PITSTOPS = Entity(
     "pitstops", "pit_stops", "pit_stops.json", raw.JSON_DOCUMENT, schemas.PIT_STOPS,
     ("raceId", "driverId", "stop"),
     (("race_id", "raceId"), ("driver_id", "driverId")) + _same("stop", "lap", "time",
                                                               "duration", "milliseconds"),
-    "ingestion_time", "timestamp")
+    "ingestion_time", "timestamp", range_width=100_000)
 
 QUALIFYING = Entity(
     "qualifying", "qualifying", "qualifying", raw.JSON_DOCUMENT, schemas.QUALIFYING,

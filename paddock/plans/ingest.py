@@ -11,6 +11,7 @@ whole write succeeds, so a failed load leaves the table as it was.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions.time import as_utc
 from paddock.operators import store
-from paddock.operators.keyed import latest_per_key, one_row_per_key, split_null_keys, upsert
+from paddock.operators.keyed import latest_per_key, one_row_per_key, split_null_keys
 from paddock.plans.entities import ALL, BY_NAME, Entity
-from paddock.sources import raw
+from paddock.sources import fs, raw
 
 PROCESSED_DB = "processed"
 
@@ -110,25 +111,20 @@ class LoadOutcome:
 
 def _commit_batch(spark: SparkSession, entity: Entity, batch: DataFrame, rejects: DataFrame,
                   processed_root: str, quarantine_root: str | None,
-                  database: str, load_id: str | None = None) -> LoadOutcome:
-    """Write rejects, then create or upsert the processed table (each file
-    sorted by key) and point its name at the new version. The existing table is found by its path, not by
-    the catalog, so a load from a new session merges instead of
-    overwriting."""
+                  database: str, load_id: str | None = None, delivery: str = store.UNNAMED,
+                  delivery_path: str | None = None) -> LoadOutcome:
+    """Write rejects, then create or upsert the processed table and point its
+    name at the new version. The existing table is found by its path, not by the
+    catalog, so a load from a new session merges instead of overwriting."""
     quarantine_path = None
     if quarantine_root:
         quarantine_path = _keep_rejects(spark, rejects, f"{quarantine_root}/{entity.name}",
                                         load_id or uuid.uuid4().hex)
     table_path = f"{processed_root.rstrip('/')}/{entity.name}"
-    current = store.current_version(spark, table_path)
-    if current is None:
-        result = batch
-    else:
-        existing = spark.read.schema(batch.schema).parquet(current)
-        result = upsert(existing, batch, entity.processed_key)
-    # Sorted by key within each file, so row groups cover narrow key ranges
-    # and filters on the key skip most of them.
-    version = store.write_version(result.sortWithinPartitions(*entity.processed_key), table_path)
+    if delivery_path:
+        kept = store.write_version(batch, delivery_path, entity.ranges, sort_by=entity.processed_key)
+        batch = store.read_version(spark, kept)
+    version = store.upsert_rows(batch, table_path, entity.processed_key, entity.ranges, delivery=delivery)
     store.ensure_database(spark, database, processed_root)
     store.register_table(spark, database, entity.name, version)
     return LoadOutcome(entity.name, table_path, version, quarantine_path)
@@ -146,14 +142,18 @@ def _keep_rejects(spark: SparkSession, rejects: DataFrame, path: str, load_id: s
 
 def load_entity(spark: SparkSession, entity: Entity, raw_df: DataFrame, processed_root: str,
                 stamp: dt.datetime | None = None, quarantine_root: str | None = None,
-                database: str = PROCESSED_DB, raw_format: str | None = None) -> LoadOutcome:
+                database: str = PROCESSED_DB, raw_format: str | None = None, load_id: str | None = None,
+                delivery: str = store.UNNAMED, delivery_path: str | None = None) -> LoadOutcome:
     """Create or upsert the processed table of one entity from a raw batch
     holding at most one version of each key (exact repeats allowed).
-    raw_format names the source format when known (see keyed_rows)."""
+    raw_format names the source format when known (see keyed_rows). A load
+    repeated under its load_id replaces the rejects it left before. A named
+    delivery is also kept at delivery_path (see plans.deliveries)."""
     stamp = stamp or now_utc()
     unique, rejects = keyed_rows(raw_df, entity, raw_format)
     return _commit_batch(spark, entity, conform(unique, entity, stamp), rejects,
-                         processed_root, quarantine_root, database)
+                         processed_root, quarantine_root, database, load_id or delivery or None,
+                         delivery, delivery_path)
 
 
 def load_latest_deliveries(spark: SparkSession, entity: Entity, raw_df: DataFrame,
@@ -176,7 +176,13 @@ def ingest_entity(spark: SparkSession, name: str, layout: RawLayout, processed_r
     entity = BY_NAME[name]
     df = read_entity(spark, entity, layout, raw_table)
     return load_entity(spark, entity, df, processed_root, stamp, quarantine_root, database,
-                       raw_format=layout.format(entity))
+                       raw_format=layout.format(entity), load_id=files_id(spark, layout.path(entity, raw_table)))
+
+
+def files_id(spark: SparkSession, path: str) -> str:
+    """The same for the same files, whenever they are loaded."""
+    files = sorted((f.path, f.size, f.modified_ms) for f in fs.list_files(spark, path))
+    return hashlib.sha256(repr(files).encode()).hexdigest()
 
 
 def broken_lines_path(quarantine_root: str, name: str) -> str:
@@ -191,8 +197,9 @@ def ingest_damaged_lines(spark: SparkSession, name: str, path: str, processed_ro
     the other lines load as usual."""
     entity = BY_NAME[name]
     rows, broken = raw.split_json_lines(spark, path, entity.schema)
-    _keep_rejects(spark, broken, broken_lines_path(quarantine_root, name), uuid.uuid4().hex)
-    return load_entity(spark, entity, rows, processed_root, stamp, quarantine_root, database)
+    load_id = files_id(spark, path)
+    _keep_rejects(spark, broken, broken_lines_path(quarantine_root, name), load_id)
+    return load_entity(spark, entity, rows, processed_root, stamp, quarantine_root, database, load_id=load_id)
 
 
 def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,
@@ -214,7 +221,7 @@ def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,
 def table_counts(spark: SparkSession, tables: list[tuple[str, str]],
                  name_col: str = "entity") -> DataFrame:
     """One row per (name, stored table folder) with its row count."""
-    parts = [spark.read.parquet(store.current_version(spark, path))
+    parts = [store.read_table(spark, path)
              .agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias(name_col), "row_count")
              for name, path in tables]

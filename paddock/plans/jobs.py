@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import store
-from paddock.plans import (careers, laps, marts, models, network, pipeline, quality, reports,
+from paddock.plans import (careers, laps, marts, models, network, pipeline, quality, refresh, reports,
                            sketches, timing)
 from paddock.plans.entities import BY_NAME, RESULTS
-from paddock.plans.ingest import (RawLayout, load_entity, now_utc, processed_rows,
+from paddock.plans.ingest import (RawLayout, ingest_entity, load_entity, now_utc, processed_rows,
                                   read_entity)
 from paddock.session import new_run_folder
 from paddock.sources import schemas
@@ -157,6 +157,18 @@ def refresh_after_late_results(spark: SparkSession, raw_root: str) -> DataFrame:
     return store.read_table(spark, f"{root}/presentation/driver_standing")
 
 
+def refresh_changed_seasons(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load all layers, upsert the late results delivery, replace the seasons it
+    touches, and return the season standings that differ from before."""
+    root = new_run_folder(spark, "refresh-seasons")
+    processed, presentation = f"{root}/processed", f"{root}/presentation"
+    _load_fact_inputs(spark, raw_root, root, now_utc())
+    pipeline.build_presentation(spark, pipeline.read_processed(spark, processed), presentation)
+    before = refresh.processed_versions(spark, processed)
+    ingest_entity(spark, "results", parquet_layout(raw_root), processed, f"{root}/quarantine", raw_table="results_late")
+    return refresh.refresh_after(spark, before, processed, presentation)
+
+
 # Analytics over the raw tables.
 
 RAW_SCHEMAS = {

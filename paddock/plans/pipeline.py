@@ -19,10 +19,9 @@ from paddock.plans.ingest import RawLayout, ingest_all, now_utc, table_counts
 PRESENTATION_DB = "presentation"
 FACT_INPUTS = (CIRCUITS, RACES, RESULTS, DRIVERS, CONSTRUCTORS)
 DERIVED_TABLES = ("race_results_calculated", "driver_standing", "constructor_standing")
-# Tables stored in one folder per season, so that the season filters of the
-# era reports read only the seasons they need. The fact table is read whole
-# by the standings, so it stays unpartitioned.
-SEASON_PARTITIONED = {"race_results_calculated": ["race_year"]}
+# Every presentation table is stored by season, so that a correction replaces
+# the seasons it touches and leaves the others as they are.
+BY_SEASON = store.Ranges("race_year")
 
 
 def read_processed(spark: SparkSession, processed_root: str) -> dict[str, DataFrame]:
@@ -33,16 +32,16 @@ def read_processed(spark: SparkSession, processed_root: str) -> dict[str, DataFr
 
 def build_presentation(spark: SparkSession, processed: dict[str, DataFrame],
                        presentation_root: str, created: dt.datetime | None = None,
-                       tables=DERIVED_TABLES) -> dict[str, str]:
+                       tables=DERIVED_TABLES, replace: list[int] | None = None) -> dict[str, str]:
     """Store race_results first, then derive the requested tables from the
-    stored fact. Every table is replaced (a new version), never merged."""
+    stored fact. Every table is replaced, or of each the ranges of seasons in
+    replace, to which the given races must belong."""
     created = created or now_utc()
     root = presentation_root.rstrip("/")
     fact = marts.race_results(processed["circuits"], processed["races"],
                               processed["results"], processed["drivers"],
                               processed["constructors"], created)
-    stored = store.publish(fact, f"{root}/race_results", PRESENTATION_DB, "race_results",
-                           partition_by=SEASON_PARTITIONED.get("race_results"))
+    stored = store.publish(fact, f"{root}/race_results", PRESENTATION_DB, "race_results", BY_SEASON, replace)
     builders = {
         "race_results_calculated": marts.race_results_calculated,
         "driver_standing": marts.driver_standings,
@@ -50,8 +49,7 @@ def build_presentation(spark: SparkSession, processed: dict[str, DataFrame],
     }
     paths = {"race_results": f"{root}/race_results"}
     for name in tables:
-        store.publish(builders[name](stored), f"{root}/{name}", PRESENTATION_DB, name,
-                      partition_by=SEASON_PARTITIONED.get(name))
+        store.publish(builders[name](stored), f"{root}/{name}", PRESENTATION_DB, name, BY_SEASON, replace)
         paths[name] = f"{root}/{name}"
     return paths
 

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from paddock.operators import maintenance, store
+from paddock.operators.keyed import upsert
 
 
 def test_stopped_write_is_invisible(spark):
@@ -45,30 +46,32 @@ def test_compact_then_vacuum(spark):
     assert sorted(r.id for r in store.read_table(spark, table).collect()) == list(range(2000))
 
 
-def test_partitioned_versions_keep_order_and_catalog_rows(spark):
+def test_versions_by_range_keep_order_and_catalog_rows(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="paddock-part-"), "facts")
     first = spark.range(0, 90).select((F.col("id") % 3).cast("int").alias("season"),
                                       F.col("id").alias("v"))
     second = spark.range(0, 40).select((F.col("id") % 4).cast("int").alias("season"),
                                        F.col("id").alias("v"))
-    store.publish(first, table, "parts", "facts", partition_by=["season"])
+    store.publish(first, table, "parts", "facts", ranges=store.Ranges("season"))
     assert spark.table("parts.facts").count() == 90
-    stored = store.publish(second, table, "parts", "facts", partition_by=["season"])
+    stored = store.publish(second, table, "parts", "facts", ranges=store.Ranges("season"))
     assert stored.columns == ["season", "v"]
     assert store.read_table(spark, table).columns == ["season", "v"]
     assert spark.table("parts.facts").count() == 40
     assert sorted(r.v for r in store.read_table(spark, table).collect()) == list(range(40))
 
 
-def test_compacting_a_partitioned_table_keeps_partitions_and_order(spark):
+def test_compacting_a_table_keeps_its_ranges_and_order(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="paddock-part-"), "calc")
-    rows = spark.range(0, 3000, 1, 8).select((F.col("id") % 5).cast("int").alias("season"),
+    small_files = spark.newSession()
+    small_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = small_files.range(0, 3000, 1, 8).select((F.col("id") % 5).cast("int").alias("season"),
                                              F.col("id").alias("v"))
-    store.write_version(rows, table, partition_by=["season"], slices=8)
+    store.write_version(rows, table, store.Ranges("season"), tasks_per_range=4)
     before = maintenance.data_files(spark, store.current_version(spark, table))
     outcome = maintenance.compact_table(spark, table)
     assert outcome.new_version is not None and outcome.files_after < len(before)
-    assert store.partition_columns(spark, outcome.new_version) == ["season"]
+    assert len(store.version_folders(spark, outcome.new_version)) == 5
     after = store.read_table(spark, table)
     assert after.columns == ["season", "v"]
     assert sorted(tuple(r) for r in after.collect()) == sorted(tuple(r) for r in rows.collect())
@@ -82,11 +85,11 @@ def test_names_follow_the_table(spark):
     def by_name():
         return sorted(tuple(r) for r in spark.table("named.facts").select("season", "v").collect())
 
-    store.publish(rows, table, "named", "facts", partition_by=["season"])
+    store.publish(rows, table, "named", "facts", ranges=store.Ranges("season"))
     fewer = rows.where("season < 2")
-    store.publish(fewer, table, "named", "facts", partition_by=["season"])
+    store.publish(fewer, table, "named", "facts", ranges=store.Ranges("season"))
     assert by_name() == sorted(tuple(r) for r in fewer.collect())
-    store.publish(rows.where("season > 9"), table, "named", "facts", partition_by=["season"])
+    store.publish(rows.where("season > 9"), table, "named", "facts", ranges=store.Ranges("season"))
     assert by_name() == [] and store.read_table(spark, table).columns == ["season", "v"]
     store.write_version(rows.repartition(8), table)
     assert maintenance.compact_table(spark, table).new_version
@@ -97,3 +100,63 @@ def test_names_follow_the_table(spark):
         found = store.register_warehouse(spark.newSession(), root).collect()
         assert [tuple(r) for r in found] == [("presentation", "facts", 400)]
     assert store.register_warehouse(spark, os.path.join(root, "nowhere")).count() == 0
+
+
+def files_of(spark, table):
+    return {f.path for f in maintenance.data_files(spark, store.current_version(spark, table))}
+
+
+def test_a_small_delivery_rewrites_only_its_ranges(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="paddock-ranges-"), "laps")
+    ranges = store.Ranges("race", 10)
+    rows = spark.range(0, 20_000).select((F.col("id") % 1000).alias("race"), F.col("id").alias("lap"), F.lit("old").alias("v"))
+    store.upsert_rows(rows, table, ["race", "lap"], ranges)
+    store.ensure_database(spark, "ranged", os.path.dirname(table))
+    store.register_table(spark, "ranged", "laps", store.current_version(spark, table))
+    before = files_of(spark, table)
+    late = rows.where("race between 500 and 509").withColumn("v", F.lit("new")).union(
+        spark.sql("select 1205L, 7L, 'added' union all select -3L, 7L, 'added'"))
+    store.upsert_rows(late, table, ["race", "lap"], ranges)
+    after = files_of(spark, table)
+
+    folders = {p.rsplit("/", 1)[0] for p in before}
+    assert len(folders) == 100 and len({p.rsplit("/", 1)[0] for p in before - after}) == 2
+    assert len({p.rsplit("/", 1)[0] for p in after - before}) == 3
+    expected = sorted(map(tuple, upsert(rows, late, ["race", "lap"]).collect()))
+    assert sorted(map(tuple, store.read_table(spark, table).collect())) == expected
+
+    spark.catalog.refreshTable("ranged.laps")
+    assert spark.table("ranged.laps").where("v = 'new'").count() == 0
+    store.refresh_names(spark, table)
+    assert sorted(map(tuple, spark.table("ranged.laps").collect())) == expected
+
+
+def test_clean_up_keeps_what_later_versions_still_use(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="paddock-ranges-"), "t")
+    ranges = store.Ranges("id", 10)
+    rows = spark.range(0, 50).withColumn("v", F.lit(0))
+    store.upsert_rows(rows, table, ["id"], ranges)
+    old = files_of(spark, table)
+    store.upsert_rows(rows.where("id < 10").withColumn("v", F.lit(1)), table, ["id"], ranges)
+    unused = old - files_of(spark, table)
+    recent = sorted(unused)[0]
+    for path in old:
+        os.utime(path.removeprefix("file:"), (1, 1))
+    os.utime(recent.removeprefix("file:"))
+    removed = [p for p in maintenance.vacuum_table(spark, table, retain_hours=1) if p.endswith(".parquet")]
+    assert set(removed) == unused - {recent}
+    assert store.read_table(spark, table).agg(F.sum("v"), F.count("v")).first()[:] == (10, 50)
+    store.upsert_rows(rows, table, ["id"], ranges)
+    maintenance.vacuum_table(spark, table, retain_hours=0)
+    assert len(store.all_versions(spark, table)) == 1 and store.read_table(spark, table).count() == 50
+
+
+def test_other_ranges_or_widely_spaced_ids(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="paddock-ranges-"), "t")
+    rows = spark.range(0, 300).select((F.col("id") * 10**15).alias("id"), F.lit(None).cast("int").alias("v"))
+    store.upsert_rows(rows, table, ["id"], store.Ranges("id", 10))
+    assert len(store.version_folders(spark, store.current_version(spark, table))) <= store.MOST_RANGES
+    store.upsert_rows(rows.limit(0), table, ["id"], store.Ranges("id", 10**15))
+    assert store.read_table(spark, table).count() == 300
+    store.upsert_rows(rows.limit(0), table, ["id"], store.Ranges("id", 10**15))
+    assert store.read_table(spark, table).count() == 300
