@@ -23,7 +23,7 @@ from paddock.functions.time import as_utc
 from paddock.operators import store
 from paddock.operators.keyed import latest_per_key, one_row_per_key, split_null_keys
 from paddock.plans.entities import ALL, BY_NAME, Entity
-from paddock.sources import fs, raw
+from paddock.sources import fs, mistyped, raw
 
 PROCESSED_DB = "processed"
 
@@ -202,6 +202,27 @@ def ingest_damaged_lines(spark: SparkSession, name: str, path: str, processed_ro
     return load_entity(spark, entity, rows, processed_root, stamp, quarantine_root, database, load_id=load_id)
 
 
+def ingest_typed_lines(spark: SparkSession, entity: Entity, lines: DataFrame, line_id: str, processed_root: str,
+                       quarantine_root: str, stamp: dt.datetime | None = None, load_id: str | None = None,
+                       database: str = PROCESSED_DB) -> LoadOutcome:
+    """Load JSON lines (line_id, `line`) and lose no value that has the wrong type.
+
+    It is NULL in the processed table and readable as delivered in a table of its
+    own (mistyped_path): line_id, the record's key, field and delivered. Lines that
+    aren't complete JSON objects are kept as they are (broken_lines_path)."""
+    read = mistyped.read_records(lines, entity.schema)
+    load_id = load_id or uuid.uuid4().hex
+    faults = (read.select(F.col(line_id), *[f"record.{k}" for k in entity.key], F.explode("faults").alias("field", "delivered")))
+    _keep_rejects(spark, faults, mistyped_path(quarantine_root, entity.name), load_id)
+    _keep_rejects(spark, read.where(~F.col("complete")).select(line_id, "line"), broken_lines_path(quarantine_root, entity.name), load_id)
+    return load_entity(spark, entity, read.where("complete").select("record.*"), processed_root, stamp, quarantine_root,
+                       database, load_id=load_id)
+
+
+def mistyped_path(quarantine_root: str, name: str) -> str:
+    return f"{quarantine_root.rstrip('/')}/{name}_mistyped"
+
+
 def ingest_all(spark: SparkSession, layout: RawLayout, processed_root: str,
                quarantine_root: str | None = None, stamp: dt.datetime | None = None,
                parallelism: int = 4, database: str = PROCESSED_DB) -> list[LoadOutcome]:

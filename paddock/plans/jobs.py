@@ -15,7 +15,7 @@ from paddock.operators import store
 from paddock.plans import (careers, laps, marts, models, network, pipeline, quality, refresh, reports,
                            sketches, timing)
 from paddock.plans.entities import BY_NAME, RESULTS
-from paddock.plans.ingest import (RawLayout, ingest_entity, load_entity, now_utc, processed_rows,
+from paddock.plans.ingest import (RawLayout, ingest_entity, ingest_typed_lines, load_entity, mistyped_path, now_utc, processed_rows,
                                   read_entity)
 from paddock.session import new_run_folder
 from paddock.sources import schemas
@@ -169,6 +169,16 @@ def refresh_changed_seasons(spark: SparkSession, raw_root: str) -> DataFrame:
     return refresh.refresh_after(spark, before, processed, presentation)
 
 
+def ingest_mistyped_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load result records delivered as JSON lines, and return every value of the
+    wrong type as it was delivered, next to its record's key."""
+    root = new_run_folder(spark, "mistyped")
+    path = f"{raw_root.rstrip('/')}/results_lines.parquet"
+    ingest_typed_lines(spark, RESULTS, spark.read.parquet(path), "lineId", f"{root}/processed", f"{root}/quarantine")
+    return (store.read_table(spark, mistyped_path(f"{root}/quarantine", RESULTS.name))
+            .selectExpr("lineId as line_id", "resultId as result_id", "field", "delivered"))
+
+
 # Analytics over the raw tables.
 
 RAW_SCHEMAS = {
