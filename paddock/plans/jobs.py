@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import store
-from paddock.plans import (careers, laps, marts, models, network, pipeline, quality, refresh, reports,
-                           sketches, timing)
+from paddock.operators.keyed import upsert
+from paddock.plans import (battles, careers, documents, laps, marts, models, network, pipeline, quality, refresh, reports,
+                           sketches, sql_functions, timing)
 from paddock.plans.entities import BY_NAME, RESULTS
 from paddock.plans.ingest import (RawLayout, ingest_entity, ingest_typed_lines, load_entity, mistyped_path, now_utc, processed_rows,
                                   read_entity)
@@ -179,6 +180,35 @@ def ingest_mistyped_results(spark: SparkSession, raw_root: str) -> DataFrame:
             .selectExpr("lineId as line_id", "resultId as result_id", "field", "delivered"))
 
 
+def sql_leaderboards(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Who dominated each span of ten seasons, asked in SQL of the leaderboard functions."""
+    presentation = f"{new_run_folder(spark, 'leaderboards')}/presentation"
+    pipeline.build_presentation(spark, processed_frames(spark, raw_root), presentation, tables=("race_results_calculated",))
+    sql_functions.store_season_totals(spark, presentation)
+    sql_functions.register_leaderboards(spark, presentation)
+    return spark.sql(sql_functions.TEN_SEASON_SPANS)
+
+
+def undercut_outcomes(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Whether drivers who stopped before the rival ahead came out in front."""
+    return battles.undercut_outcomes(raw_table(spark, raw_root, "lap_times"), raw_table(spark, raw_root, "pit_stops"))
+
+
+def track_battles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Pairs of drivers who stayed within a second of each other, with late lap corrections applied."""
+    stamp, entity = now_utc(), BY_NAME["laptimes"]
+    first, late = (processed_rows(raw_table(spark, raw_root, name), entity, stamp) for name in ("lap_times", "lap_times_late"))
+    return battles.track_battles(upsert(first, late, entity.processed_key))
+
+
+def publish_races(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Publish every race as one JSON document and return what the documents say."""
+    path = new_run_folder(spark, "publish-races")
+    names = ("races", "circuits", "drivers", "constructors", "results", "qualifying", "pit_stops", "lap_times")
+    documents.publish_races(documents.race_documents(raw_tables(spark, raw_root, names)), path)
+    return documents.read_races(spark, path)
+
+
 # Analytics over the raw tables.
 
 RAW_SCHEMAS = {
