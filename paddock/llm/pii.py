@@ -62,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
                 found.append((start, 0, m.end()))
                 last = m.end()
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+              if all(len(p) < 4 and int(p or 0) < 256 for p in (n.lstrip("0") for n in m.group().split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
             digits = _NOT_DIGIT.sub("", m.group())
