@@ -138,12 +138,17 @@ class Detection:
 
 
 def resolve(found: list[Detection]) -> list[Detection]:
-    """Drop every detection inside a kept one of higher priority or greater length."""
+    """Drop every detection inside one of higher priority, or of the same priority
+    and greater length. One pass by start: a detection lies inside an earlier one if
+    that reaches as far."""
     kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (-d.signature.priority, d.start - d.end, d.start, d.signature.label)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+    reach: dict[int, int] = {}
+    for d in sorted(found, key=lambda d: (d.start, -d.end, -d.signature.priority, d.signature.label)):
+        priority = d.signature.priority
+        if not any(end >= d.end for p, end in reach.items() if p >= priority):
             kept.append(d)
-    return sorted(kept, key=lambda d: (d.start, d.end))
+        reach[priority] = max(reach.get(priority, 0), d.end)
+    return kept
 
 
 class Scanner:
@@ -177,7 +182,7 @@ class Scanner:
         hashes = block.hashes(start, stop)
         places = []
         for phrase, label in self.phrases:
-            at = np.flatnonzero(hashes[:len(hashes) - len(phrase) + 1] == phrase[0])
+            at = np.flatnonzero(hashes[:max(0, len(hashes) - len(phrase) + 1)] == phrase[0])
             for k, h in enumerate(phrase[1:], 1):
                 at = at[hashes[at + k] == h]
             at = at[row[at] == row[at + len(phrase) - 1]]

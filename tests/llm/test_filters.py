@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -153,3 +154,26 @@ def test_url_model_on_held_out_urls(spark):
     judged = frame.select("verdict", model.block_chance(F.col("host"), F.col("path")).alias("p")).collect()
     assert sum((r.p > 0.5) == (r.verdict == "block") for r in judged) >= 0.95 * len(judged)
     assert url_filter.fit(data.limit(0)).weights[-1] < 0
+
+
+def test_texts_that_once_stopped_a_scan(spark, documents):
+    long_part = documents(["0" * 5000 + ".1.1.1", "1" * 5000 + ".1.1.1"])
+    found = [r.f.base for r in long_part.select(pii.find_personal_data(F.col("text"), pii.fit_field(long_part)).alias("f")).collect()]
+    assert [[(s.kind, s.start, s.end) for s in spans] for spans in found] == [[("ip", 0, 5006)], []]
+    short = documents(["GNU General"]).select(licenses.scan_licenses(F.col("text")).alias("f")).first().f
+    assert short.n_words == 2 and short.base == []
+
+
+def test_overlapping_detections_in_linear_time():
+    def signature(label, priority):
+        return licenses.Signature(label, "", None, priority, 1.0)
+    rng = random.Random(3)
+    found = list({licenses.Detection(at := rng.randrange(40), at + rng.randrange(1, 9), signature(rng.choice("abc"), rng.randrange(3)))
+                  for _ in range(120)})
+    kept = []
+    for d in sorted(found, key=lambda d: (-d.signature.priority, d.start - d.end, d.start, d.signature.label)):
+        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+            kept.append(d)
+    assert sorted(licenses.resolve(found), key=repr) == sorted(kept, key=repr)
+    many = [licenses.Detection(i, i + 3, signature("a", 1)) for i in range(100_000)]
+    assert len(licenses.resolve(many)) == len(many)
