@@ -28,9 +28,11 @@ from paddock.operators.sizing import broadcast_if_small
 from paddock.session import scratch_root
 
 WIDTH = 5
-BANDS = 32
-BAND_BINS = 4
-BINS = BANDS * BAND_BINS
+# A pair that is 80 % alike agrees in no band with a chance of 2 in 10,000, one at
+# 85 % with 1 in a million; unlike texts rarely meet. Bands read most of the bins.
+BANDS = 36
+BAND_BINS = 7
+BINS = 256
 TRIES = 64
 
 
@@ -95,7 +97,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
         return (sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
-    table = signatures(row, shingles, rows).reshape(rows, BANDS, BAND_BINS)
+    table = signatures(row, shingles, rows)[:, :BANDS * BAND_BINS].reshape(rows, BANDS, BAND_BINS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (rows, BANDS))
     for k in range(BAND_BINS):
         keys = mix(keys * BASE + table[:, :, k])
