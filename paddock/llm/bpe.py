@@ -19,11 +19,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm.text import Block, column_function, per_block
+from paddock.llm.text import Block, column_function, per_block, split_rows
 
 WORDS_PER_CALL = 20_000
 MOST_WORDS = 1_000_000
@@ -159,6 +160,20 @@ class Bpe:
 
         return column_function(per_block(ids_of), "binary")(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the ids of each text and the text that they decode to, both as
+        in encode and decode, from one pass of one worker."""
+        definition = self._definition
+
+        def both(texts: pa.Array) -> pa.Array:
+            tokenizer = _tokenizer(definition.value)
+            tokens = tokenizer.encode(texts)
+            ids = [tokens.ids[lo:hi].astype("<u4").tobytes() for lo, hi in zip(tokens.bounds[:-1], tokens.bounds[1:])]
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())],
+                                              names=["ids", "text"])
+
+        return column_function(per_block(both), "struct<ids: binary, text: string>")(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of each row of ids: pieces joined by spaces, as the
         tokenizer decodes them with its special tokens. Null has no ids."""
@@ -166,7 +181,8 @@ class Bpe:
 
         def text_of(column: pa.Array) -> pa.Array:
             tokenizer = _tokenizer(definition.value)
-            return pa.array([tokenizer.decode(x or b"") for x in column.to_pylist()], pa.string())
+            parts = split_rows(pc.fill_null(column.cast(pa.large_binary()), b""))
+            return pa.concat_arrays([pa.array(map(tokenizer.decode, part.to_pylist()), pa.string()) for part in parts])
 
         return column_function(text_of, "string")(ids)
 

@@ -34,11 +34,9 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Token count of every document, with digests of its ids and of the text they decode to."""
     tokenizer = _tokenizer(spark, tokenizer_dir)
     return (table(spark, sf_dir, "documents")
-            .select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-            .select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded"))
-            .select("doc_id", bpe.n_tokens(F.col("ids")).alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+            .select("doc_id", tokenizer.round_trip(F.col("text")).alias("t"))
+            .select("doc_id", bpe.n_tokens(F.col("t.ids")).alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("t.text").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, max_length: int = 4096) -> DataFrame:
