@@ -4,7 +4,7 @@ A passage repeats if 13 consecutive words also stand in a document with a
 smaller id. An FM-index finds such passages, but one index of the whole corpus
 fits no machine, and searching every document in every shard of it would cost
 the square of the corpus. So text is routed: each window of 13 words has an
-anchor, the smallest hash among its 5-word groups, and equal windows have
+anchor, the smallest hash among its 7-word groups, and equal windows have
 equal anchors. Anchors seen in one document only are set aside at once; runs
 of windows around the others go to the shard of their anchor, equal runs only
 once. Where very many documents share an anchor, the windows themselves choose
@@ -25,7 +25,8 @@ from paddock.llm.fm_index import FmIndex
 from paddock.llm.text import Block, column_function, covered, per_block, split_rows, text_array, windows
 from paddock.session import scratch_root
 
-GROUP = 5
+# Longer groups are rarely shared by chance, shorter ones give fewer anchors.
+GROUP = 7
 
 
 class Passages:
