@@ -6,8 +6,9 @@ fits no machine, and searching every document in every shard of it would cost
 the square of the corpus. So text is routed: each window of 13 words has an
 anchor, the smallest hash among its 7-word groups, and equal windows have
 equal anchors. Anchors seen in one document only are set aside at once; runs
-of windows around the others go to the shard of their anchor, equal runs only
-once. Where very many documents share an anchor, the windows themselves choose
+of windows around the others are listed by their hash. Where the runs of an anchor
+are all equal, the first document has them; different ones go to the shard of their
+anchor, each only once. Where very many documents share an anchor, the windows themselves choose
 the shards, so no shard has to take all of them. Each shard builds its index,
 streams its runs through it, and reports for each window the first document
 that has it.
@@ -68,37 +69,44 @@ def anchors(text: Column, width: int) -> Column:
     return column_function(per_block(found), "array<long>")(text)
 
 
-_RUN = pa.struct([("start", pa.int32()), ("key", pa.int64()), ("run", pa.int64()), ("words", pa.binary())])
+_RUN = pa.struct([("start", pa.int32()), ("count", pa.int32()), ("key", pa.int64()), ("run", pa.int64()), ("words", pa.binary())])
 
 
-def runs_to_search(text: Column, shared: Column, crowded: Column, width: int, with_words: bool) -> Column:
-    """Runs of windows whose anchor is shared: start (word number), key of the
-    shard, run (hash of the words) and, if asked for, words as 8-byte hashes."""
-    def found(texts: pa.Array, shared: pa.Array, crowded: pa.Array) -> pa.Array:
+def runs_to_search(text: Column, shared: Column, crowded: Column, width: int, wanted: Column | None = None) -> Column:
+    """Runs of windows whose anchor is shared: start (word number), count of windows,
+    key of the shard and run (hash of the words). With wanted, a list of run hashes,
+    only those runs (and perhaps others), with their words as 8-byte hashes."""
+    with_words = wanted is not None
+
+    def found(texts: pa.Array, shared: pa.Array, crowded: pa.Array, wanted: pa.Array) -> pa.Array:
         out, lo = [], 0
         for part in split_rows(text_array(texts)):
             p = Passages(part, width)
-            near, many = (np.sort(c.slice(lo, len(part)).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-                          for c in (shared, crowded))
+            near, many, send = (np.sort(c.slice(lo, len(part)).flatten().to_numpy(
+                zero_copy_only=False).view(np.uint64)) for c in (shared, crowded, wanted))
             lo += len(part)
             key = np.where(np.isin(p.anchor, many), p.window, p.anchor)
             begin, count = p.runs(key, p.whole & np.isin(p.anchor, near))
-            length = count + width - 1
-            words = gather(p.words, begin, length)
-            ends = np.cumsum(length)
             mixed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
                 gather(p.window, begin, count) * (2 * gather(np.arange(len(p.window)), begin, count) -
                                                   2 * np.repeat(begin, count) + 1).astype(np.uint64), dtype=np.uint64)])
             to = np.cumsum(count)
-            offsets = np.concatenate([[0], 8 * ends]).astype(np.int32)
-            payload = pa.Array.from_buffers(pa.binary(), len(begin), [
-                None, pa.py_buffer(offsets), pa.py_buffer(words)]) if with_words else pa.nulls(len(begin), pa.binary())
+            run = mixed[to] - mixed[to - count]
+            payload = pa.nulls(len(begin), pa.binary())
+            if with_words:
+                chosen = np.isin(run, send)
+                begin, count, run = begin[chosen], count[chosen], run[chosen]
+                length = count + width - 1
+                offsets = np.concatenate([[0], 8 * np.cumsum(length)]).astype(np.int32)
+                payload = pa.Array.from_buffers(pa.binary(), len(begin), [
+                    None, pa.py_buffer(offsets), pa.py_buffer(gather(p.words, begin, length))])
             out.append(_lists(pa.StructArray.from_arrays(
-                [pa.array((begin - p.first[p.row[begin]]).astype(np.int32)), pa.array(key[begin].view(np.int64)),
-                 pa.array((mixed[to] - mixed[to - count]).view(np.int64)), payload], fields=list(_RUN)),
+                [pa.array((begin - p.first[p.row[begin]]).astype(np.int32)), pa.array(count.astype(np.int32)),
+                 pa.array(key[begin].view(np.int64)), pa.array(run.view(np.int64)), payload], fields=list(_RUN)),
                 p.row[begin], len(part)))
         return pa.concat_arrays(out)
-    return column_function(found, "array<struct<start: int, key: long, run: long, words: binary>>")(text, shared, crowded)
+    columns = [text, shared, crowded, wanted if with_words else F.expr("cast(array() as array<long>)")]
+    return column_function(found, "array<struct<start: int, count: int, key: long, run: long, words: binary>>")(*columns)
 
 
 def search_shard(table: pa.Table, width: int) -> pa.Table:
@@ -169,18 +177,26 @@ def remove_repeats(docs: DataFrame, width: int = 13, crowd: int = 1000, shard_wo
            .agg(F.collect_set("anchor").alias("shared"),
                 F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")).checkpoint())
 
-    def runs(with_words: bool) -> DataFrame:
-        return (docs.join(own, "doc_id")
-                .select("doc_id", F.explode(runs_to_search(
-                    F.col("text"), F.col("shared"), F.col("crowded"), width, with_words)).alias("r"))
-                .select("doc_id", "r.*"))
-
-    distinct = runs(True).groupBy("key", "run").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words")).checkpoint()
-    total = distinct.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    def runs(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+        return (rows.select("doc_id", F.explode(runs_to_search(
+            F.col("text"), F.col("shared"), F.col("crowded"), width, wanted)).alias("r")).select("doc_id", "r.*"))
+
+    listed = runs(docs.join(own, "doc_id")).drop("words").checkpoint()
+    distinct = listed.groupBy("key", "run").agg(F.min("doc_id").alias("doc_id"), F.first("count").alias("count")).checkpoint()
+    # Where all runs of a key are equal, the first document has every window of them.
+    keys = distinct.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("varied"))
+    distinct = distinct.join(keys, "key").checkpoint()
+    equal = distinct.where(~F.col("varied")).select("key", "run", F.expr("array_repeat(doc_id, count)").alias("firsts"))
+    varied = distinct.where("varied").select("key", "run", "doc_id")
+    senders = varied.groupBy("doc_id").agg(F.collect_set("run").alias("wanted"))
+    sent = (runs(docs.join(own, "doc_id").join(senders, "doc_id"), F.col("wanted")).select("key", "run", "doc_id", "words")
+            .join(varied, ["key", "run", "doc_id"], "left_semi").dropDuplicates(["key", "run"]).checkpoint())
+    total = sent.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     shards = max(1, total // 8 // shard_words + 1)
-    firsts = (distinct.groupBy(F.pmod("key", F.lit(shards)))
-              .applyInArrow(lambda t: search_shard(t, width), "key long, run long, firsts array<long>"))
-    repeated = (runs(False).drop("words").join(firsts, ["key", "run"])
+    searched = (sent.groupBy(F.pmod("key", F.lit(shards)))
+                .applyInArrow(lambda t: search_shard(t, width), "key long, run long, firsts array<long>"))
+    firsts = equal.unionByName(searched)
+    repeated = (listed.join(firsts, ["key", "run"])
                 .select("doc_id", F.expr("""transform(filter(transform(firsts, (f, i) -> struct(f, start + i as at)),
                     x -> x.f < doc_id), x -> x.at)""").alias("at"))
                 .where("size(at) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at")))
