@@ -3,6 +3,7 @@ shared scratch folder that jobs write their tables and lineage cuts to."""
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -60,3 +61,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/paddock/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that only finished steps needed.
+
+    Spark deletes them once its driver has collected the garbage that refers to
+    them, by default every half hour. A job of several large steps calls this
+    after a checkpoint, so that its disks hold one step's files at a time.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
