@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.components import smallest_linked
 from paddock.operators.sizing import broadcast_if_small
-from paddock.session import scratch_root
+from paddock.session import free_shuffles, scratch_root
 
 BLOCKS, BLOCK_BITS = 7, 9
 LONG_WORDS = ("even", "odd")
@@ -98,6 +98,7 @@ def confirm(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: flo
     allowed = F.floor(round(1 - similarity, 9) * F.greatest(x, y)).cast("int")
     if most_edits is not None:
         allowed = F.least(F.lit(most_edits), allowed)
+    free_shuffles(docs.sparkSession)
     return (pairs.join(texts.toDF("b", "y"), "b").join(texts.toDF("a", "x"), "a")
             .where(F.abs(x - y) <= allowed)
             .where(F.call_function("levenshtein", F.col("x"), F.col("y"), allowed) >= 0)
@@ -115,6 +116,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
             .select("bucket", "line", "simhash", "members", F.col("hub.line").alias("hub"),
                     (look_alike("simhash", "hub.simhash") & (F.col("line") != F.col("hub.line"))).alias("alike"))
             .where("members > 2 or alike").checkpoint())
+    free_shuffles(docs.sparkSession)
     first = star.where("alike").select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct().checkpoint()
     links = confirm(docs, lines, first, similarity, most_edits)
     groups = smallest_linked(links).toDF("line", "root")
@@ -133,11 +135,13 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float, most_edi
 def repeated_lines(docs: DataFrame, min_words: int, similarity: float, most_edits: int | None) -> DataFrame:
     """doc_id and at, the numbers of the lines that an earlier line makes redundant."""
     every = sketch_lines(docs, min_words).checkpoint()
+    free_shuffles(docs.sparkSession)
     lines = every.groupBy("line").agg(
         F.min("place").alias("place"), F.max("place").alias("last"),
         *[F.min(c).alias(c) for c in ("simhash", *LONG_WORDS)]).checkpoint()
     groups = similar_lines(docs, lines, similarity, most_edits)
     groups = groups.union(groups.select("root", "root").distinct()).checkpoint()
+    free_shuffles(docs.sparkSession)
     earliest = (groups.join(lines.select("line", "place"), "line").groupBy("root").agg(F.min("place").alias("earliest")))
     repeated = (lines.select("line", "place", "last")
                 .join(groups.join(earliest, "root").select("line", "earliest"), "line", "left")
