@@ -67,8 +67,9 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files that only finished steps needed.
 
     Spark deletes them once its driver has collected the garbage that refers to
-    them, by default every half hour. A job of several large steps calls this
-    after a checkpoint, so that its disks hold one step's files at a time.
+    them, by default every half hour, and holds those of the latest query until
+    another one has run. A job of several large steps calls this before each, so
+    that its disks don't hold the files of all of them.
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
