@@ -120,6 +120,40 @@ def test_like_lines_meet_whichever_word_differs(spark, documents, prose):
     assert [r.n_removed for r in out.collect()] == [0, 1]
 
 
+def words_to_edit(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_line_groups_are_found_nearly_as_by_comparing_all_pairs(documents, prose):
+    # Made-up lines, each with copies in which up to three of 30 words differ.
+    rng, lines = random.Random(2), []
+    for _ in range(25):
+        base = prose(30)
+        for copy in range(5):
+            line = list(base)
+            for k in rng.sample(range(30), rng.randint(0, 3) if copy else 0):
+                line[k] = prose(1)[0] + "x"
+            lines.append(line)
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and 5 * words_to_edit(a, b) <= max(len(a), len(b)):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    repeated = {i for i, g in enumerate(group) if g != i}
+    out = fuzzy_lines.drop_repeated_lines(documents([" ".join(x) for x in lines]))
+    removed = {r.doc_id for r in out.where("n_removed = 1").collect()}
+    assert len(repeated) == 100 and len(removed) >= 90
+    # Where a link is missed, a group may fall in two, each with a line that stays.
+    assert removed <= repeated
+
+
 def test_fingerprints_ignore_order_and_take_updates(documents):
     docs = documents(["a b.\nc d\ne", "e\nc d\na b.", "a b.\nc d", "e", None, ""])
     prints = fingerprints.fingerprint(docs)
