@@ -16,7 +16,7 @@ from paddock.plans.feed import LAP_KEY, STOP_KEY, circuits_by_id, distinct_keyed
 
 
 def _laps(lap_times: DataFrame, strict: bool = False) -> DataFrame:
-    return distinct_keyed(lap_times, LAP_KEY, strict, "lap_times")
+    return distinct_keyed(lap_times, LAP_KEY, strict, "lap_times", together=("raceId", "driverId"))
 
 
 def _timed_laps(lap_times: DataFrame) -> DataFrame:
