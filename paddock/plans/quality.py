@@ -112,21 +112,18 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 def delivery_diff(name: str, first: DataFrame, late: DataFrame, keys) -> DataFrame:
     """How many keys of a later delivery are new, changed or unchanged.
 
-    The first delivery is cut down to the late keys by a semi-join before it
-    is de-duplicated, so a small late delivery never shuffles the whole
-    first one.
+    Each late row meets the first delivery's rows of its key in one join, so the
+    first delivery is shuffled once at most, and not at all if the later one is small.
     """
+    others = [c for c in late.columns if c not in keys]
     lt = late.where(~any_null(keys)).dropDuplicates()
-    late_keys = lt.select(*keys).distinct()
-    f = first.where(~any_null(keys)).join(late_keys, list(keys), "left_semi").dropDuplicates()
-    cond = reduce(lambda a, b: a & b,
-                  [lt[c].eqNullSafe(f[c]) for c in lt.columns])
-    same = lt.join(f, cond, "left_semi").select(*keys).distinct().withColumn("_same", F.lit(1))
-    present = f.select(*keys).distinct().withColumn("_present", F.lit(1))
-    flags = late_keys.join(present, list(keys), "left").join(same, list(keys), "left")
+    met = (lt.select(*keys, F.struct(*others, F.lit(1)).alias("_late"))
+           .join(first.select(*keys, F.struct(*others, F.lit(1)).alias("_first")), list(keys))
+           .groupBy(*keys).agg(F.max(F.col("_late").eqNullSafe(F.col("_first"))).alias("_same")))
+    flags = lt.select(*keys).distinct().join(met, list(keys), "left")
     return flags.agg(F.count(F.lit(1)).alias("late_keys"),
-                     F.count_if(F.col("_present").isNull()).alias("inserted"),
-                     F.count_if(F.col("_same").isNotNull()).alias("unchanged")).select(
+                     F.count_if(F.col("_same").isNull()).alias("inserted"),
+                     F.count_if("_same").alias("unchanged")).select(
         F.lit(name).alias("table_name"), "late_keys", "inserted",
         (F.col("late_keys") - F.col("inserted") - F.col("unchanged")).alias("updated"),
         "unchanged")

@@ -1,6 +1,7 @@
 """Steps over large keyed tables shuffle each row once."""
 
 from paddock.plans.laps import driver_race_pace
+from paddock.plans.quality import delivery_diff
 
 LAPS = ["id % 7 as raceId", "id % 5 as driverId", "cast(id as int) as lap", "1 as position",
         "cast(id as string) as time", "cast(90000 + id % 3 as int) as milliseconds"]
@@ -14,3 +15,11 @@ def test_race_pace_shuffles_once(spark):
     pace = driver_race_pace(spark.range(350).selectExpr(*LAPS))
     assert plan_of(pace).count("Exchange hashpartitioning") == 1
     assert {r["laps"] for r in pace.collect()} == {10}
+
+
+def test_delivery_diff_reads_the_first_delivery_once(spark):
+    first = spark.range(100).selectExpr("id as k", "if(id % 2 = 0, null, 'a') as v")
+    late = spark.createDataFrame([(2, None), (2, None), (3, "a"), (4, "b"), (5, None), (200, "a"), (None, "a")], "k long, v string")
+    diff = delivery_diff("late", first, late, ["k"])
+    assert plan_of(diff).count("Range (") == 1
+    assert [tuple(r) for r in diff.collect()] == [("late", 5, 1, 2, 2)]
