@@ -2,6 +2,7 @@
 
 from paddock.plans.laps import driver_race_pace
 from paddock.plans.quality import delivery_diff
+from paddock.streaming.maintained import fastest_laps_of
 
 LAPS = ["id % 7 as raceId", "id % 5 as driverId", "cast(id as int) as lap", "1 as position",
         "cast(id as string) as time", "cast(90000 + id % 3 as int) as milliseconds"]
@@ -17,6 +18,13 @@ def test_race_pace_shuffles_once(spark):
     assert {r["laps"] for r in pace.collect()} == {10}
 
 
+def test_fastest_laps_read_the_laps_once(spark):
+    laps = spark.range(70).selectExpr(*LAPS).withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
+    fastest = fastest_laps_of(laps)
+    assert plan_of(fastest).count("Range (") == 1
+    assert sorted(r["lap"] for r in fastest.collect()) == list(range(0, 70, 3))
+
+
 def test_delivery_diff_reads_the_first_delivery_once(spark):
     first = spark.range(100).selectExpr("id as k", "if(id % 2 = 0, null, 'a') as v")
     late = spark.createDataFrame([(2, None), (2, None), (3, "a"), (4, "b"), (5, None), (200, "a"), (None, "a")], "k long, v string")
