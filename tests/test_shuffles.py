@@ -1,5 +1,6 @@
 """Steps over large keyed tables shuffle each row once."""
 
+from paddock.operators.keyed import latest_per_key
 from paddock.plans.laps import driver_race_pace
 from paddock.plans.quality import delivery_diff
 from paddock.streaming.maintained import fastest_laps_of
@@ -12,6 +13,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_per_key_shuffles_once(spark):
+    rows = spark.range(100).selectExpr("id % 10 as k", "id as delivered", "id as value")
+    latest = latest_per_key(rows, ["k"], ["delivered"])
+    assert plan_of(latest).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, latest.collect())) == [(k, 90 + k) for k in range(10)]
+
+
 def test_race_pace_shuffles_once(spark):
     pace = driver_race_pace(spark.range(350).selectExpr(*LAPS))
     assert plan_of(pace).count("Exchange hashpartitioning") == 1
