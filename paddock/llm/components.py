@@ -1,36 +1,5 @@
-"""Groups of linked items as small stars.
+"""Groups of linked items, as in paddock.operators.components."""
 
-Links point from the smaller item to the larger. Each round does two things:
-every item hands its other smaller neighbours to the smallest one, and every
-link moves on to the smallest neighbour of its smaller end. Rounds grow with
-the logarithm of the longest chain, and links never outnumber the given ones.
-An item may have very many larger neighbours, but nothing here gathers them.
-"""
+from paddock.operators.components import smallest_linked
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from paddock.operators.sizing import broadcast_if_small
-
-SMALL = 200_000
-
-
-def smallest_linked(links: DataFrame) -> DataFrame:
-    """item and root, the smallest item that links (a, b) with a < b reach from
-    it, for every item that is not a root itself. Items can be of any type that
-    has an order."""
-    links = links.select("a", "b").distinct().checkpoint()
-    while True:
-        parents = broadcast_if_small(links.groupBy("b").agg(F.min("a").alias("least")).checkpoint(), SMALL)
-        handed = (links.join(parents, "b").select("least", F.explode(F.array(
-            "b", F.when(F.col("a") != F.col("least"), F.col("a")))).alias("b")).where("b is not null"))
-        above = parents.toDF("a", "next")
-        moved = (handed.toDF("a", "b").join(above, "a", "left")
-                 .select(F.coalesce("next", "a").alias("a"), "b", F.col("next").isNotNull().alias("moved"))
-                 .groupBy("a", "b").agg(F.max("moved").alias("moved")).checkpoint())
-        state = moved.agg(F.max("moved"), F.count(F.lit(1)), F.count_distinct("b")).first()
-        links = moved.select("a", "b")
-        if not state[0] and state[1] == state[2]:
-            return links.toDF("root", "item").select("item", "root")
+__all__ = ["smallest_linked"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.components import smallest_linked
 from paddock.session import scratch_root
 
 CHECKPOINT_EVERY = 4
@@ -28,45 +29,20 @@ def _release(df: DataFrame | None) -> None:
         df.unpersist()
 
 
-def connected_components(vertices: DataFrame, memberships: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, memberships: DataFrame) -> DataFrame:
     """Components of the graph linking vertices that share a group.
 
     vertices: column `v`; memberships: columns `v`, `g` (a vertex in a group).
     Instead of linking every pair in a group, each vertex links to the
     group's smallest vertex, which has the same components and grows
-    linearly with the memberships. Labels start as the vertex id and take
-    the minimum over neighbours, with pointer jumping (label of the label)
-    to shorten long chains. Returns `v`, `component` (smallest vertex id).
+    linearly with the memberships. Returns `v`, `component` (smallest vertex id).
     """
     scratch_root(vertices.sparkSession)
-    anchors = memberships.groupBy("g").agg(F.min("v").alias("a"))
-    star = memberships.join(anchors, "g").where(F.col("v") != F.col("a")).select("v", "a")
-    edges = (star.select(F.col("v").alias("src"), F.col("a").alias("dst"))
-             .unionByName(star.select(F.col("a").alias("src"), F.col("v").alias("dst")))
-             .distinct())
-    edges = edges.checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("label")).distinct()
-    for i in range(1, max_iterations + 1):
-        pulled = (edges.join(labels.withColumnRenamed("v", "src"), "src")
-                  .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("nb")))
-        stepped = (labels.join(pulled, "v", "left")
-                   .select("v", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        jumped = (stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.v"),
-                                          "left")
-                  .select(F.col("s.v").alias("v"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label")))
-        jumped = _cut(jumped, i)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).count())
-        _release(labels)
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    return labels.withColumnRenamed("label", "component")
+    smallest = F.min("v").over(Window.partitionBy("g"))
+    links = memberships.select(smallest.alias("a"), F.col("v").alias("b")).where("a < b")
+    roots = smallest_linked(links).toDF("v", "root")
+    return (vertices.select("v").distinct().join(roots, "v", "left")
+            .select("v", F.coalesce("root", "v").alias("component")))
 
 
 def finishing_order_pagerank(placed: DataFrame, damping: float = 0.85,

@@ -179,3 +179,9 @@ def test_groups_of_links(spark):
     found = {r.item: r.root for r in smallest_linked(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(2, 41)}, **dict.fromkeys([52, 55, 60, 61], 50),
                      **{i: 70 for i in range(71, 90)}}
+
+
+def test_groups_that_share_one_item_become_one(spark):
+    from paddock.llm.components import smallest_linked
+    links = spark.createDataFrame([(1, 5), (2, 5), (2, 6)], "a long, b long")
+    assert {r.item: r.root for r in smallest_linked(links).collect()} == {2: 1, 5: 1, 6: 1}

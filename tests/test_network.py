@@ -4,6 +4,7 @@ computations in plain Python over the same entries."""
 import numpy as np
 import pytest
 
+from paddock.operators.graph import connected_components
 from paddock.plans import jobs
 from tests.conftest import data_dir, duck_for
 
@@ -89,3 +90,17 @@ def test_pagerank(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for d, s in expected.items():
         assert abs(got[d] - s) < 1e-9
+
+
+def test_long_chains_take_few_jobs(spark):
+    # Each vertex shares a group with the next one, in an order unlike that of their ids.
+    chain = [i * 77 % 401 for i in range(401)]
+    members = spark.createDataFrame([(v, i + k) for i, v in enumerate(chain) for k in (0, 1)], "v long, g long")
+    spark.sparkContext.setJobGroup("chain", "")
+    try:
+        found = connected_components(members.select("v"), members).collect()
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 401 and {r.component for r in found} == {0}
+    assert jobs_run < 175
