@@ -20,6 +20,7 @@ LISTS = {
     "pit_stops": "lap INT, driver_id BIGINT, driver_name STRING, stop STRING, time STRING, duration STRING, milliseconds INT",
     "laps": "lap INT, position INT, driver_id BIGINT, driver_name STRING, time STRING, milliseconds INT",
 }
+LISTED = ("results", "qualifying", "pit_stops", "lap_times")
 DOCUMENT = ("race_id BIGINT, race_year INT, round INT, race_name STRING, circuit_name STRING, "
             + ", ".join(f"{name} ARRAY<STRUCT<{fields}>>" for name, fields in LISTS.items()))
 RENAMED = {"year": "race_year", "name": "race_name"}
@@ -36,7 +37,9 @@ def race_documents(raw: Mapping[str, DataFrame]) -> DataFrame:
     table has an empty list. Names that aren't known are NULL. A document holds a whole
     race, so its size doesn't grow with the number of races.
     """
-    tables = {name: df.distinct() for name, df in raw.items()}
+    # Rows of a race go to one partition at once, where repeats are dropped and lists made.
+    tables = {name: (df.where("raceId is not null").repartition("raceId") if name in LISTED else df).distinct()
+              for name, df in raw.items()}
     drivers = tables["drivers"].select("driverId", full_name(F.col("name.forename"), F.col("name.surname")).alias("driver_name"))
     teams = tables["constructors"].select("constructorId", F.col("name").alias("team"))
     races = (tables["races"].join(tables["circuits"].select("circuitId", F.col("name").alias("circuit_name")), "circuitId", "left")

@@ -1,5 +1,6 @@
 """Published races hold every row of their race; publishing again replaces them."""
 
+import re
 import tempfile
 from collections import Counter
 
@@ -35,3 +36,9 @@ def test_documents_hold_every_row(spark, sf0001):
     documents.publish_races(changed, path)
     again = {r.race_id: r.race_name for r in documents.read_races(spark, path).collect()}
     assert again == {r.race_id: "New" if r.race_id < 5 else r.race_name for r in published}
+
+
+def test_laps_are_shuffled_by_race_only(spark, sf0001):
+    made = documents.race_documents(jobs.raw_tables(spark, sf0001, TABLES))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", made._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not [s for s in shuffles if "lap#" in s]
