@@ -19,20 +19,19 @@ def elapsed_times(laps: DataFrame) -> DataFrame:
 def track_battles(laps: DataFrame, within_ms: int = 1000) -> DataFrame:
     """Longest runs of laps on which two drivers are within_ms of each other or less.
 
-    `laps` are processed lap times, one row per race, driver and lap. Close pairs are
-    found by joining slots of within_ms in race time with themselves and the next one,
-    so a lap's field is never paired with itself as a whole. lead_changes passes over
-    laps on which both times are equal.
+    `laps` are processed lap times, one row per race, driver and lap. They are shuffled
+    once, by race. Ordered by race time, each driver of a lap is paired only with those
+    up to within_ms behind. lead_changes passes over laps on which both times are equal.
     """
-    times = elapsed_times(laps).withColumn("slot", F.expr(f"elapsed div {within_ms}"))
-    behind = times.select("race_id", "lap", F.col("driver_id").alias("other"), F.col("elapsed").alias("other_elapsed"),
-                          F.explode(F.array("slot", F.col("slot") - 1)).alias("slot"))
-    gap = F.col("other_elapsed") - F.col("elapsed")
-    # Of two drivers in one slot each is found from the other, so one order is kept.
-    pairs = (times.join(behind, ["race_id", "lap", "slot"])
-             .where(gap.between(0, within_ms) & ((gap > 0) | (F.col("driver_id") < F.col("other"))))
-             .select("race_id", "lap", F.least("driver_id", "other").alias("driver_a"),
-                     F.greatest("driver_id", "other").alias("driver_b"), gap.alias("gap"),
+    times = elapsed_times(laps.select(*RACER, "lap", "milliseconds").repartition("race_id"))
+    close = Window.partitionBy("race_id", "lap").orderBy("elapsed").rangeBetween(0, within_ms)
+    behind = F.collect_list(F.struct("driver_id", "elapsed")).over(close)
+    gap, other = F.col("behind.elapsed") - F.col("elapsed"), F.col("behind.driver_id")
+    # Of two drivers with equal times each is found from the other, so one order is kept.
+    pairs = (times.withColumn("behind", behind).withColumn("behind", F.explode("behind"))
+             .where((gap > 0) | (F.col("driver_id") < other))
+             .select("race_id", "lap", F.least("driver_id", other).alias("driver_a"),
+                     F.greatest("driver_id", other).alias("driver_b"), gap.alias("gap"),
                      F.when(gap > 0, F.col("driver_id")).alias("leader")))
     pair = ["race_id", "driver_a", "driver_b"]
     by_lap = Window.partitionBy(*pair).orderBy("lap")

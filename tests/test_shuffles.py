@@ -1,6 +1,7 @@
 """Steps over large keyed tables shuffle each row once."""
 
 from paddock.operators.keyed import latest_per_key
+from paddock.plans.battles import track_battles
 from paddock.plans.laps import driver_race_pace
 from paddock.plans.quality import delivery_diff
 from paddock.streaming.maintained import fastest_laps_of
@@ -39,3 +40,8 @@ def test_delivery_diff_reads_the_first_delivery_once(spark):
     diff = delivery_diff("late", first, late, ["k"])
     assert plan_of(diff).count("Range (") == 1
     assert [tuple(r) for r in diff.collect()] == [("late", 5, 1, 2, 2)]
+
+
+def test_battles_shuffle_the_laps_once(spark):
+    laps = spark.range(70).selectExpr(*LAPS).withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
+    assert plan_of(track_battles(laps)).count("Exchange hashpartitioning") == 1
