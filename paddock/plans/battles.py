@@ -50,24 +50,28 @@ def undercut_outcomes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     next on `rival_lap`, later than that, and the driver not again until then. `gained`
     compares places on the lap after; NULL if one of them has none there. Places are the
     smallest position a driver has on a lap; repeated rows change nothing.
+    Laps and stops are shuffled once by race, and once more to look up the driver's place.
     """
-    named = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
-    places = (lap_times.dropna(subset=["raceId", "driverId", "lap"])
-              .groupBy(*named, "lap").agg(F.min("position").alias("place")))
-    stops = pit_stops.dropna(subset=["raceId", "driverId", "lap"]).select(*named, "lap").distinct()
-    next_stop = stops.withColumn("next_lap", F.lead("lap").over(Window.partitionBy(*RACER).orderBy("lap")))
-    before = places.withColumn("lap", F.col("lap") + 1)
-    attempts = next_stop.join(before, [*RACER, "lap"])
-    ahead = before.select("race_id", "lap", F.col("driver_id").alias("rival_id"), (F.col("place") + 1).alias("place"))
-    # The rival's next stop from the lap of the driver's stop on.
-    rival_stops = stops.groupBy("race_id", F.col("driver_id").alias("rival_id")).agg(F.collect_set("lap").alias("rival_laps"))
-    rival_lap = F.array_min(F.filter("rival_laps", lambda x: x >= F.col("lap")))
-    found = (attempts.join(ahead, ["race_id", "lap", "place"]).join(rival_stops, ["race_id", "rival_id"])
-             .withColumn("rival_lap", rival_lap)
-             .where((F.col("rival_lap") > F.col("lap")) & (F.col("next_lap").isNull() | (F.col("next_lap") > F.col("rival_lap")))))
-    after = places.withColumn("rival_lap", F.col("lap") - 1).drop("lap")
-    return (found.select("race_id", "driver_id", "lap", "rival_id", "rival_lap")
-            .join(after.withColumnRenamed("place", "own"), [*RACER, "rival_lap"], "left")
-            .join(after.select("race_id", "rival_lap", F.col("driver_id").alias("rival_id"), F.col("place").alias("rivals")),
-                  ["race_id", "rival_id", "rival_lap"], "left")
+    key = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap"]
+    driven = lap_times.select(*key, F.col("position").alias("place"), F.lit(False).alias("stops"))
+    stopped = pit_stops.select(*key, F.lit(None).cast(driven.schema["place"].dataType).alias("place"), F.lit(True).alias("stops"))
+    laps = (driven.union(stopped).dropna(subset=[*RACER, "lap"]).repartition("race_id")
+            .groupBy(*RACER, "lap").agg(F.min("place").alias("place"), F.max("stops").alias("stops")))
+    by_lap = Window.partitionBy(*RACER).orderBy("lap")
+    # Backwards, so that each lap adds itself to what is known of the later ones.
+    later = Window.partitionBy(*RACER).orderBy(F.col("lap").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # Each stop with the one after it and the place on the next lap; each lap with the next such stop.
+    stop = F.when(F.col("stops"), F.struct("lap", "following", "after"))
+    planned = (laps.withColumn("following", F.min(F.when(F.col("stops"), F.col("lap"))).over(later))
+               .withColumn("after", F.min("place").over(by_lap.rangeBetween(1, 1)))
+               .withColumn("stop", F.min(stop).over(later)).where("place is not null and stop is not null"))
+    ahead = Window.partitionBy("race_id", "lap").orderBy("place").rangeBetween(-1, -1)
+    found = (planned.withColumn("rivals", F.collect_list(F.struct("driver_id", "stop")).over(ahead))
+             .where("stop.lap = lap + 1")
+             .select("race_id", "driver_id", "stop.lap", "stop.following", F.explode("rivals").alias("rival"))
+             .where("rival.stop.lap > lap and (following is null or following > rival.stop.lap)")
+             .select("race_id", "driver_id", "lap", F.col("rival.driver_id").alias("rival_id"),
+                     F.col("rival.stop.lap").alias("rival_lap"), F.col("rival.stop.after").alias("rivals")))
+    own = laps.where("place is not null").select(*RACER, (F.col("lap") - 1).alias("rival_lap"), F.col("place").alias("own"))
+    return (found.join(own, [*RACER, "rival_lap"], "left")
             .select("race_id", "driver_id", "lap", "rival_id", "rival_lap", (F.col("own") < F.col("rivals")).alias("gained")))

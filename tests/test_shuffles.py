@@ -1,7 +1,7 @@
 """Steps over large keyed tables shuffle each row once."""
 
 from paddock.operators.keyed import latest_per_key
-from paddock.plans.battles import track_battles
+from paddock.plans.battles import track_battles, undercut_outcomes
 from paddock.plans.laps import driver_race_pace
 from paddock.plans.quality import delivery_diff
 from paddock.streaming.maintained import fastest_laps_of
@@ -45,3 +45,10 @@ def test_delivery_diff_reads_the_first_delivery_once(spark):
 def test_battles_shuffle_the_laps_once(spark):
     laps = spark.range(70).selectExpr(*LAPS).withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
     assert plan_of(track_battles(laps)).count("Exchange hashpartitioning") == 1
+
+
+def test_undercuts_shuffle_the_laps_twice(spark):
+    laps = spark.range(70).selectExpr(*LAPS)
+    plan = plan_of(undercut_outcomes(laps, laps.where("lap % 9 = 0")).hint("merge"))
+    # By race, once for each side of the join and reused when it runs, and by the keys of the join.
+    assert plan.count("Exchange hashpartitioning") <= 4
