@@ -3,8 +3,9 @@ computations in plain Python over the same entries."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paddock.operators.graph import connected_components
+from paddock.operators.graph import connected_components, finishing_order_pagerank
 from paddock.plans import jobs
 from tests.conftest import data_dir, duck_for
 
@@ -92,6 +93,13 @@ def test_pagerank(spark):
         assert abs(got[d] - s) < 1e-9
 
 
+def test_pagerank_takes_few_iterations(spark):
+    placed = spark.range(3000).selectExpr("id div 10 as race", "(id div 200) * 7 + pmod(xxhash64(id), 20) as v", "id % 10 as place")
+    placed = placed.groupBy("race", "v").agg(F.min("place").alias("place"))
+    scores = finishing_order_pagerank(placed, max_iterations=60)
+    assert abs(scores.agg(F.sum("score")).first()[0] - 1) < 1e-9
+
+
 def test_long_chains_take_few_jobs(spark):
     # Each vertex shares a group with the next one, in an order unlike that of their ids.
     chain = [i * 77 % 401 for i in range(401)]
