@@ -104,6 +104,13 @@ def test_like_lines_leave_one_occurrence(documents, prose):
     assert fuzzy_lines.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_texts_of_like_lines_do_not_pass_through_the_driver(documents, prose, monkeypatch):
+    line = prose(60)
+    monkeypatch.delattr(F, "broadcast")
+    out = fuzzy_lines.drop_repeated_lines(documents([" ".join(line), " ".join([*line[:-1], "other"])]))
+    assert out.agg(F.sum("n_removed")).first()[0] == 1
+
+
 def test_edits_allowed_grow_with_the_line(documents, prose):
     words = prose(200)
     longer = [*words[:100], words[100] + "a" * 40, *words[101:]]
