@@ -57,6 +57,18 @@ def test_members_at_the_edge_of_a_large_group_join_it(documents, prose):
     assert [(r.n_shingles, r.component_id) for r in rows] == groups_by_hand(texts)
 
 
+def test_only_pairs_that_may_be_alike_are_confirmed(spark, documents, prose):
+    # Made-up copies of one text, one with few words changed and one with many.
+    base = prose(600)
+    near = [f"changed{i}" if i % 100 == 50 else w for i, w in enumerate(base)]
+    far = [f"changed{i}" if i % 12 == 5 else w for i, w in enumerate(base)]
+    texts = documents([" ".join(base), " ".join(near), " ".join(far)])
+    codes = texts.select("doc_id", near_duplicates.sketch(F.col("text")).alias("s")).select("doc_id", "s.n", "s.codes").checkpoint()
+    pairs = codes.where("doc_id = 0").crossJoin(codes.toDF("other", "m", "others"))
+    alike = near_duplicates.may_be_alike("codes", "others", "least(n, m)", 85)
+    assert {r.other for r in pairs.where(alike).collect()} == {0, 1}
+
+
 def test_training_data_keeps_one_of_documents_that_are_four_fifths_alike(spark, documents, prose):
     base = prose(204)
     near = [f"changed{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(base)]
